@@ -57,4 +57,4 @@ def ceil_to_scale(x: Column, scale: int) -> Column:
 
 def ratio_numerator(text: Column) -> Column:
     """The number before ``:`` in an exercise ratio such as ``4:1`` or ``3.6:1``."""
-    return F.try_cast(F.trim(F.substring_index(text, ":", 1)), "decimal(15,10)")
+    return F.trim(F.substring_index(text, ":", 1)).try_cast("decimal(15,10)")
