@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.relational import with_positions
+
 
 def _null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
@@ -99,28 +101,12 @@ def append_with_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` with ids ``max(target.id) + 1, + 2, ...`` in ``order``, without gaps.
 
-    Ids are assigned without a single-partition window: rows are range
-    partitioned by ``order``, each partition's offset is the running total of
-    the partition sizes before it (one small aggregate), and rows number
-    themselves within their partition. The offsets table has one row per
-    partition, so broadcasting it is bounded by the partition count.
+    Positions come from ``with_positions`` (range partitioning plus per-partition
+    offsets), so no single task numbers all rows.
     """
     base = target.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    ordered = rows.repartitionByRange(*[F.col(o) for o in order]).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_part", F.spark_partition_id())
-    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    w = Window.partitionBy("_part").orderBy(*order)
-    numbered = (
-        ordered.withColumn("_rn", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_rn")).cast(target.schema[id_col].dataType))
-        .drop("_part", "_rn", "_offset")
+    numbered = with_positions(rows.drop(id_col), order).withColumn(
+        id_col, (F.lit(base) + F.col("_pos") + F.lit(1)).cast(target.schema[id_col].dataType)
     )
     new_rows = numbered.select(*target.columns)
     return target.unionByName(new_rows), new_rows

@@ -76,6 +76,27 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).drop("_rn")
 
 
+def with_positions(df: DataFrame, order: Sequence[str], name: str = "_pos") -> DataFrame:
+    """Add a gap-free 0-based position in ``order`` without a single-partition window.
+
+    Rows are range partitioned by ``order`` and sorted within partitions; a row's
+    position is its index in its partition plus the sizes of all earlier
+    partitions (one small aggregate with a row per partition).
+    """
+    ordered = df.repartitionByRange(*[F.col(o) for o in order]).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("_part", F.spark_partition_id())
+    ordered = ordered.withColumn(
+        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
+    )
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_part", "_offset")
+    out = ordered.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, F.col("_offset") + F.col("_idx")).drop("_part", "_idx", "_offset")
+
+
 def sorted_preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows in order: a top-n, planned as TakeOrderedAndProject."""
     return df.orderBy(*order).limit(n)
