@@ -114,3 +114,56 @@ def next_day_prices_job(spark: SparkSession, data_dir: str, day=None, workspace:
     ]
     write_step(audit, "next_day_sheet", S.apply_steps(before, steps), lambda df: ws.publish("sheet", df))
     return ws.latest("sheet")
+
+
+# ---- futures -------------------------------------------------------------------------------------
+
+
+def apply_settlement_job(spark: SparkSession, derivative_prices: DataFrame, settlements: DataFrame, day=None, workspace: Workspace | None = None) -> DataFrame:
+    """Write the settlement feed onto the business date's futures trades and publish them."""
+    from marketlake.plans import futures as FU
+
+    run = RunDay.of(day)
+    ws = workspace or Workspace.create(spark, "apply_settlement")
+    audit = RunAudit(spark, ws, "apply_settlement")
+    updated, _ = FU.apply_settlement(derivative_prices, settlements, run)
+    write_step(audit, "apply_settlement", updated, lambda df: ws.publish("derivative_prices", df))
+    return ws.latest("derivative_prices")
+
+
+def futures_sheet_job(spark: SparkSession, data_dir: str, derivative_prices: DataFrame, day=None) -> DataFrame:
+    """Next-day limits of live index futures around their settlement price."""
+    from marketlake.plans import futures as FU
+
+    return FU.futures_sheet_rows(MarketData(spark, data_dir).derivative_terms, derivative_prices, RunDay.of(day))
+
+
+def expired_futures_job(spark: SparkSession, data_dir: str, derivative_prices: DataFrame, day=None) -> DataFrame:
+    from marketlake.plans import futures as FU
+
+    return FU.expired_futures_rows(MarketData(spark, data_dir).derivative_terms, derivative_prices, RunDay.of(day))
+
+
+def futures_close_job(
+    spark: SparkSession, data_dir: str, derivative_prices: DataFrame, settlements: DataFrame, day=None
+) -> DataFrame:
+    """Settle D's futures, then upsert next-day limits and freeze expired contracts in the sheet."""
+    from marketlake.plans import futures as FU
+
+    m = MarketData(spark, data_dir)
+    run = RunDay.of(day)
+    ws = Workspace.create(spark, "futures_close")
+    settled = apply_settlement_job(spark, derivative_prices, settlements, day, workspace=ws)
+    audit = RunAudit(spark, ws, "futures_close")
+    steps = [
+        FU.futures_sheet_rows(m.derivative_terms, settled, run),
+        FU.expired_futures_rows(m.derivative_terms, settled, run),
+    ]
+    return _publish_sheet(spark, ws, audit, "futures_sheet", steps)
+
+
+def run_audit_log_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Run the next-day pricing job and return its audit rows (START, SUCCESS or FAIL per step)."""
+    ws = Workspace.create(spark, "run_audit_log")
+    next_day_prices_job(spark, data_dir, day, workspace=ws)
+    return RunAudit(spark, ws, "next_day_prices").table()
