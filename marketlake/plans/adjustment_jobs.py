@@ -140,6 +140,7 @@ def adjust_history_job(spark: SparkSession, data_dir: str, day=None, workspace:
         lambda df: ws.publish("ticks", df),
     )
 
+    audit.flush()
     per_sec = factors.groupBy("sec_code").agg(
         F.count("*").alias("periods"),
         F.max_by("factor", "period_end").alias("latest_factor"),

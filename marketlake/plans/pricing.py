@@ -391,24 +391,44 @@ def price_limits(df: DataFrame, price: str = "raw_price", wide: str = "wide_band
 
 
 class StockPricing:
-    """The chain of stock-pricing steps for one run, sharing intermediate frames."""
+    """The chain of stock-pricing steps for one run, sharing intermediate frames.
 
-    def __init__(self, securities, listing_status, quotes, bars, actions, run: RunDay):
+    With ``reuse`` set, the per-security results that several steps read
+    (universe, current price, statuses, limits) are computed once and cut from
+    their lineage with ``checkpoint()``; they hold one row per security, so the
+    checkpoint is small next to the bar and tick scans behind it.
+    """
+
+    def __init__(self, securities, listing_status, quotes, bars, actions, run: RunDay, reuse: bool = False):
         self.securities = securities
         self.listing_status = listing_status
         self.quotes = quotes
         self.bars = bars
         self.actions = actions
         self.run = run
+        self.reuse = reuse
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if not self.reuse:
+            return build()
+        if name not in self._memo:
+            self._memo[name] = build().checkpoint(eager=True)
+        return self._memo[name]
 
     def universe(self) -> DataFrame:
-        return listed_universe(self.securities, self.listing_status, self.run)
+        return self._once("universe", lambda: listed_universe(self.securities, self.listing_status, self.run))
 
     def current(self) -> DataFrame:
-        return current_price(self.universe(), self.securities, self.quotes, self.bars, self.listing_status, self.run)
+        return self._once(
+            "current",
+            lambda: current_price(self.universe(), self.securities, self.quotes, self.bars, self.listing_status, self.run),
+        )
 
     def terms_on_next(self) -> DataFrame:
-        return ex_rights_terms(self.actions, self.securities, self.bars, on_date=self.run.next_day)
+        return self._once(
+            "terms_on_next", lambda: ex_rights_terms(self.actions, self.securities, self.bars, on_date=self.run.next_day)
+        )
 
     def raw(self) -> DataFrame:
         return raw_reference_price(self.universe(), self.current(), self.terms_on_next())
@@ -417,15 +437,21 @@ class StockPricing:
         return trailing_liquidity(self.bars, self.run)
 
     def trade_status(self) -> DataFrame:
-        return trade_status(self.universe(), self.listing_status, self.quotes, self.liquidity(), self.run)
+        return self._once(
+            "trade_status",
+            lambda: trade_status(self.universe(), self.listing_status, self.quotes, self.liquidity(), self.run),
+        )
 
     def sanction_status(self) -> DataFrame:
-        return sanction_status(self.universe(), self.listing_status, self.run)
+        return self._once("sanction_status", lambda: sanction_status(self.universe(), self.listing_status, self.run))
 
     def rights(self) -> DataFrame:
         return rights_summary(self.actions, self.securities, self.run)
 
     def limits(self) -> DataFrame:
+        return self._once("limits", self._limits)
+
+    def _limits(self) -> DataFrame:
         """Basic, ceiling and floor per listed security with a positive raw price."""
         u = self.universe().select("sec_code", "sec_type", "exchange_code")
         j = (

@@ -11,12 +11,14 @@ from marketlake.plans import pricing as P
 from marketlake.plans import sheets as S
 from marketlake.plans.context import RunDay
 from marketlake.sources.audit import RunAudit, write_step
-from marketlake.sources.snapshots import Workspace
+from marketlake.sources.snapshots import Workspace, ensure_checkpoint_dir
 from marketlake.sources.tables import MarketData
 
 
-def _pricing(m: MarketData, run: RunDay) -> P.StockPricing:
-    return P.StockPricing(m.securities, m.listing_status, m.quote_snapshot, m.daily_bars, m.corporate_actions, run)
+def _pricing(m: MarketData, run: RunDay, reuse: bool = False) -> P.StockPricing:
+    return P.StockPricing(
+        m.securities, m.listing_status, m.quote_snapshot, m.daily_bars, m.corporate_actions, run, reuse=reuse
+    )
 
 
 def warrant_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,7 @@ def _publish_sheet(spark, ws: Workspace, audit: RunAudit, step: str, steps) -> D
     if before is None:
         before = S.empty_sheet(spark)
     write_step(audit, step, S.apply_steps(before, steps), lambda df: ws.publish("sheet", df))
+    audit.flush()
     return ws.latest("sheet")
 
 
@@ -91,7 +94,8 @@ def next_day_prices_job(spark: SparkSession, data_dir: str, day=None, workspace:
     """
     m = MarketData(spark, data_dir)
     run = RunDay.of(day)
-    pricing = _pricing(m, run)
+    ensure_checkpoint_dir(spark)
+    pricing = _pricing(m, run, reuse=True)
     ws = workspace or Workspace.create(spark, "next_day_prices")
     audit = RunAudit(spark, ws, "next_day_prices")
 
@@ -113,6 +117,7 @@ def next_day_prices_job(spark: SparkSession, data_dir: str, day=None, workspace:
         S.delisted_rows(m.securities, m.derivative_terms, m.quote_snapshot, m.daily_bars, m.listing_status, run),
     ]
     write_step(audit, "next_day_sheet", S.apply_steps(before, steps), lambda df: ws.publish("sheet", df))
+    audit.flush()
     return ws.latest("sheet")
 
 
@@ -128,6 +133,7 @@ def apply_settlement_job(spark: SparkSession, derivative_prices: DataFrame, sett
     audit = RunAudit(spark, ws, "apply_settlement")
     updated, _ = FU.apply_settlement(derivative_prices, settlements, run)
     write_step(audit, "apply_settlement", updated, lambda df: ws.publish("derivative_prices", df))
+    audit.flush()
     return ws.latest("derivative_prices")
 
 

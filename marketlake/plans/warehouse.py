@@ -68,14 +68,20 @@ def to_warehouse_names(staged: DataFrame, spec: TableSpec) -> DataFrame:
     return staged.select(*[F.col(c.staging).alias(c.warehouse) for c in spec.columns], "fk_date")
 
 
-def extract_window(rows: DataFrame, spec: TableSpec, fk_date: str) -> DataFrame:
-    """Keep rows whose windowed date lies within the extract window around the load date."""
+def extract_window(rows: DataFrame, spec: TableSpec, fk_date: str, staging_names: bool = False) -> DataFrame:
+    """Keep rows whose windowed date lies within the extract window around the load date.
+
+    ``staging_names`` selects the column by its staging name instead of its warehouse name.
+    """
     if spec.window_column is None:
         return rows
+    column = spec.window_column
+    if staging_names:
+        column = next(c.staging for c in spec.columns if c.warehouse == spec.window_column)
     load = F.to_date(F.lit(fk_date), "yyyyMMdd")
     lo = F.date_sub(load, spec.window_back)
     hi = F.date_add(load, spec.window_ahead)
-    return rows.where(F.col(spec.window_column).between(lo, hi))
+    return rows.where(F.col(column).between(lo, hi))
 
 
 def staged_batch(feed: DataFrame, spec: TableSpec, fk_date: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -16,7 +16,7 @@ from marketlake.operators.maintenance import detect_changes, quarantine_batch
 from marketlake.operators.relational import filter_extract
 from marketlake.plans import specs as SP
 from marketlake.plans import warehouse as W
-from marketlake.sources.audit import RunAudit
+from marketlake.sources.audit import RunAudit, counted
 from marketlake.sources.landing import read_raw_csv
 from marketlake.sources.snapshots import Workspace
 from marketlake.sources.tables import MarketData
@@ -165,7 +165,8 @@ def load_warehouse_job(
     ``fact_`` tables replace their load-date partition; ``dim_`` and ``factless_``
     tables merge as Type 2 history; any other prefix is an error. The run stops
     at the first failed step. Returns one row per table and load date with the
-    staged, total and current row counts.
+    staged, total and current row counts, all taken by observations on the
+    writes rather than by extra passes.
     """
     for spec in specs:
         spec.kind  # rejects an unknown table prefix before anything is written
@@ -174,49 +175,56 @@ def load_warehouse_job(
     audit = RunAudit(spark, ws, "load_warehouse")
     landing = ws.path("raw")
     report = []
-    for spec in specs:
-        feed = m.table(spec.feed)
-        history = None
-        if spec.kind == "history":
-            history = ws.publish(spec.table, W.empty_history(spark, spec))
-        for fk in W.load_dates(feed):
-            step = f"{spec.table}:{fk}"
-
-            def land(feed=feed, spec=spec, fk=fk):
-                W.land_feed(feed, spec, landing, [fk])
-                return None
-
-            audit.step(f"land {step}", land)
-
-            def stage(spec=spec, fk=fk):
-                staged = _stage_landed(spark, spec, landing, fk)
-                out = ws.overwrite(f"stg_{spec.table}", staged.distinct())
-                n = out.count()
-                if n == 0:
-                    raise ValueError(f"{spec.feed} batch {fk} is empty")
-                return n
-
-            audit.step(f"stage {step}", stage)
-            staged = ws.spark.read.schema(W.staging_schema(spec)).parquet(ws.path(f"stg_{spec.table}"))
-            if spec.kind == "fact":
-                audit.step(f"load {step}", lambda: W.replace_fact_batch(ws, staged))
-                table = W.read_fact(spark, ws)
-                staged_rows = staged.distinct().count()
-                total = table.count()
-                current = total
-            else:
-                rows = W.extract_window(W.to_warehouse_names(staged, spec), spec, fk).distinct()
-                staged_rows = rows.count()
-                merged, quarantined = W.merge_batch(history, rows, spec, fk)
-
-                def load(merged=merged):
-                    nonlocal history
-                    history = ws.publish(spec.table, merged)
+    try:
+        for spec in specs:
+            feed = m.table(spec.feed)
+            history = ws.publish(spec.table, W.empty_history(spark, spec)) if spec.kind == "history" else None
+            for fk in W.load_dates(feed):
+                step = f"{spec.table}:{fk}"
+
+                def land(feed=feed, spec=spec, fk=fk):
+                    W.land_feed(feed, spec, landing, [fk])
                     return None
 
-                audit.step(f"load {step}", load)
-                ws.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
-                counts = history.agg(F.count("*"), F.count_if(F.col("valid"))).first()
-                total, current = counts[0], counts[1]
-            report.append((spec.table, fk, int(staged_rows), int(total), int(current)))
+                audit.step(f"land {step}", land)
+
+                def stage(spec=spec, fk=fk):
+                    staged = _stage_landed(spark, spec, landing, fk)
+                    staged = W.extract_window(staged, spec, fk, staging_names=True).distinct()
+                    observed, obs = counted(staged)
+                    ws.overwrite(f"stg_{spec.table}", observed)
+                    n = int(obs.get.get("rows", 0))
+                    if n == 0:
+                        raise ValueError(f"{spec.feed} batch {fk} is empty")
+                    return n
+
+                staged_rows = audit.step(f"stage {step}", stage)
+                staged = spark.read.schema(W.staging_schema(spec)).parquet(ws.path(f"stg_{spec.table}"))
+                if spec.kind == "fact":
+                    audit.step(f"load {step}", lambda staged=staged: W.replace_fact_batch(ws, staged))
+                    total = current = W.read_fact(spark, ws).count()
+                else:
+                    merged, quarantined = W.merge_batch(history, W.to_warehouse_names(staged, spec), spec, fk)
+                    counts = {}
+
+                    def load(merged=merged):
+                        observed, obs = counted_valid(merged)
+                        written = ws.publish(spec.table, observed)
+                        counts.update(obs.get)
+                        counts["df"] = written
+                        return int(obs.get.get("rows", 0))
+
+                    audit.step(f"load {step}", load)
+                    history = counts["df"]
+                    ws.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
+                    total, current = int(counts.get("rows", 0)), int(counts.get("valid_rows", 0))
+                report.append((spec.table, fk, int(staged_rows), int(total), int(current)))
+    finally:
+        audit.flush()
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+
+
+def counted_valid(df: DataFrame):
+    """``df`` with an observation of its row count and its count of current (valid) versions."""
+    obs = Observation("history")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid")).alias("valid_rows")), obs

@@ -38,17 +38,31 @@ def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
 
 
 class RunAudit:
-    """Appends audit rows for one job run to the ``audit`` table of a workspace."""
+    """Audit rows for one job run, appended to the ``audit`` table of a workspace.
 
-    def __init__(self, spark: SparkSession, workspace: Workspace, job: str, table: str = "audit"):
+    Events are buffered and appended in one small write per ``flush`` (at the
+    end of a job, and always before a failure propagates), so auditing adds one
+    tiny write per run instead of one per event. ``flush_every`` bounds how many
+    events may wait in the buffer.
+    """
+
+    def __init__(self, spark: SparkSession, workspace: Workspace, job: str, table: str = "audit", flush_every: int = 200):
         self.spark = spark
         self.workspace = workspace
         self.job = job
         self.table_name = table
+        self.flush_every = flush_every
+        self._pending: list[tuple] = []
 
     def record(self, step: str, status: str, rows: int | None = None, error: str | None = None) -> None:
-        row = (self.job, step, status, rows, (error or None) and error[:ERROR_CHARS], datetime.now())
-        self.workspace.append(self.table_name, self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1))
+        self._pending.append((self.job, step, status, rows, (error or None) and error[:ERROR_CHARS], datetime.now()))
+        if len(self._pending) >= self.flush_every:
+            self.flush()
+
+    def flush(self) -> None:
+        if self._pending:
+            rows, self._pending = self._pending, []
+            self.workspace.append(self.table_name, self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1))
 
     def step(self, step: str, action: Callable[[], int | None]):
         """Run ``action`` (which returns the rows it wrote) between START and SUCCESS / FAIL."""
@@ -57,11 +71,13 @@ class RunAudit:
             rows = action()
         except Exception as exc:
             self.record(step, "FAIL", error=f"{type(exc).__name__}: {exc}")
+            self.flush()
             raise
         self.record(step, "SUCCESS", rows=rows)
         return rows
 
     def table(self) -> DataFrame:
+        self.flush()
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.workspace.path(self.table_name))
 
 

@@ -27,6 +27,13 @@ def workspace_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlake"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``checkpoint()`` at the session's ``spark.checkpoint.dir`` (or the workspace root)."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or workspace_root(spark) + "/checkpoints")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
