@@ -181,15 +181,23 @@ def range_join(
     start_col: str,
     end_col: str,
     how: str = "left",
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Join each point to the range of its key with ``start <= point < end``.
 
     Ranges are exploded into the months they touch and joined on
     ``(key, month)`` plus the exact bounds, so each point meets one or two
     candidates and a busy key is spread over its months.
+
+    With ``broadcast_max_rows`` the exploded ranges are counted first and
+    broadcast when they fit, so the (large) point side is scanned once without
+    a shuffle; above the bound the join stays a shuffled hash/sort-merge join.
+    Pass a materialized ``ranges`` frame, as it is read twice.
     """
     r = ranges.withColumn("_bucket", F.explode(month_buckets(F.col(start_col), F.col(end_col))))
     r = r.withColumnRenamed(key, "_rkey")
+    if broadcast_max_rows is not None and r.count() <= broadcast_max_rows:
+        r = F.broadcast(r)
     p = points.withColumn("_pbucket", F.trunc(F.col(point_col), "MM"))
     cond = (
         (p[key] == r["_rkey"])

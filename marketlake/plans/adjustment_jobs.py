@@ -9,7 +9,7 @@ from marketlake.plans import adjustments as A
 from marketlake.plans import pricing as P
 from marketlake.plans.context import RunDay
 from marketlake.sources.audit import RunAudit, write_step
-from marketlake.sources.snapshots import Workspace
+from marketlake.sources.snapshots import Workspace, ensure_checkpoint_dir
 from marketlake.sources.tables import MarketData
 
 
@@ -31,9 +31,14 @@ class Adjustments:
             self.m.corporate_actions, self.m.securities, self.m.daily_bars, on_date=self.run.next_day
         )
 
-    def factors(self) -> DataFrame:
+    def factors(self, materialize: bool = False) -> DataFrame:
+        """Adjustment periods and factors; ``materialize`` checkpoints the (small) table for reuse."""
         first = P.first_listing_date(self.m.securities, self.m.listing_status, locale="VN")
-        return A.adjustment_factors(first, self.terms_up_to_next())
+        f = A.adjustment_factors(first, self.terms_up_to_next())
+        if materialize:
+            ensure_checkpoint_dir(self.spark)
+            f = f.checkpoint(eager=True)
+        return f
 
     def estimated_log(self) -> DataFrame:
         return A.estimate_adjustments(A.empty_adjustment_log(self.spark), self.terms_on_next(), self.run)
@@ -50,7 +55,7 @@ def adjustment_factors_job(spark: SparkSession, data_dir: str, day=None) -> Data
 
 def back_adjust_daily_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     a = Adjustments(spark, data_dir, day)
-    out = A.back_adjust_daily(a.m.daily_bars, a.factors(), a.run)
+    out = A.back_adjust_daily(a.m.daily_bars, a.factors(materialize=True), a.run)
     return out.select(
         "sec_code",
         "trans_date",
@@ -62,7 +67,7 @@ def back_adjust_daily_job(spark: SparkSession, data_dir: str, day=None) -> DataF
 
 def back_adjust_ticks_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     a = Adjustments(spark, data_dir, day)
-    out = A.back_adjust_ticks(a.m.ticks, a.factors())
+    out = A.back_adjust_ticks(a.m.ticks, a.factors(materialize=True))
     return out.select("trade_id", "sec_code", "trading_date", "match_price", "ad_match_price")
 
 

@@ -115,11 +115,17 @@ def adjustment_factors(first_listing: DataFrame, terms: DataFrame) -> DataFrame:
 
 BAR_PRICES = ("open_price", "high_price", "low_price", "close_price", "average_price")
 
+# Exploded (security, month) factor rows that may be broadcast to the price scans;
+# a few decades of monthly periods for every listed security stays below it.
+FACTOR_BROADCAST_ROWS = 2_000_000
+
 
 def back_adjust_daily(bars: DataFrame, factors: DataFrame, run: RunDay) -> DataFrame:
     """Every bar; those inside a period get ``ad_X = X * factor`` and the run's audit stamps."""
     f = factors.select("sec_code", "period_start", "period_end", F.col("factor").alias("_factor"))
-    j = range_join(bars, f, "sec_code", "trans_date", "period_start", "period_end", how="left")
+    j = range_join(
+        bars, f, "sec_code", "trans_date", "period_start", "period_end", how="left", broadcast_max_rows=FACTOR_BROADCAST_ROWS
+    )
     hit = F.col("_factor").isNotNull()
     out = j
     for c in BAR_PRICES:
@@ -132,7 +138,9 @@ def back_adjust_daily(bars: DataFrame, factors: DataFrame, run: RunDay) -> DataF
 def back_adjust_ticks(ticks: DataFrame, factors: DataFrame) -> DataFrame:
     """Every trade, repeats included; those inside a period get ``ad_match_price = match_price * factor``."""
     f = factors.select("sec_code", "period_start", "period_end", F.col("factor").alias("_factor"))
-    j = range_join(ticks, f, "sec_code", "trading_date", "period_start", "period_end", how="left")
+    j = range_join(
+        ticks, f, "sec_code", "trading_date", "period_start", "period_end", how="left", broadcast_max_rows=FACTOR_BROADCAST_ROWS
+    )
     adj = F.when(F.col("_factor").isNotNull(), (F.col("match_price") * F.col("_factor")).cast(PRICE)).otherwise(
         F.col("ad_match_price")
     )
@@ -142,7 +150,10 @@ def back_adjust_ticks(ticks: DataFrame, factors: DataFrame) -> DataFrame:
 def rows_in_periods(df: DataFrame, factors: DataFrame, date_col: str, name: str) -> DataFrame:
     """Per security, the number of rows of ``df`` whose date lies inside a period."""
     f = factors.select("sec_code", "period_start", "period_end")
-    j = range_join(df.select("sec_code", date_col), f, "sec_code", date_col, "period_start", "period_end", how="inner")
+    j = range_join(
+        df.select("sec_code", date_col), f, "sec_code", date_col, "period_start", "period_end", how="inner",
+        broadcast_max_rows=FACTOR_BROADCAST_ROWS,
+    )
     return j.groupBy("sec_code").agg(F.count("*").alias(name))
 
 
