@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegerType, S
 
 from marketlake.operators.maintenance import quarantine_batch, scd2_merge
 from marketlake.plans.specs import SCALED_TO_DONG, STOCK_PRICES, TableSpec
-from marketlake.sources.landing import land_raw_csv, landing_path, read_raw_csv
+from marketlake.sources.landing import land_batches, landing_path, read_raw_csv
 from marketlake.sources.snapshots import Workspace
 
 HISTORY_COLUMNS = (
@@ -150,8 +150,9 @@ def scale_and_rename(staged: DataFrame) -> DataFrame:
 
 
 def land_feed(feed: DataFrame, spec: TableSpec, landing_root: str, dates: Sequence[str]) -> list[str]:
-    """Land each load date of ``feed`` as header CSV; returns the landed folders."""
-    return [land_raw_csv(feed.where(F.col("fk_date") == fk), landing_root, spec.feed, fk) for fk in dates]
+    """Land the given load dates of ``feed`` as header CSV, one folder each, in one write."""
+    land_batches(feed.where(F.col("fk_date").isin(list(dates))), landing_root, spec.feed)
+    return [landing_path(landing_root, spec.feed, fk) for fk in dates]
 
 
 def read_landed(spark: SparkSession, spec: TableSpec, landing_root: str, dates: Sequence[str]) -> DataFrame:

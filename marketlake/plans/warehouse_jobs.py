@@ -138,8 +138,9 @@ def load_stock_price_fact_job(spark: SparkSession, data_dir: str, workspace: Wor
     feed = MarketData(spark, data_dir).price_feed
     ws = workspace or Workspace.create(spark, "fact_stock_price")
     landing = ws.path("raw")
-    for fk in W.load_dates(feed):
-        W.land_feed(feed, SP.STOCK_PRICES, landing, [fk])
+    dates = W.load_dates(feed)
+    W.land_feed(feed, SP.STOCK_PRICES, landing, dates)
+    for fk in dates:
         W.replace_fact_batch(ws, _stage_landed(spark, SP.STOCK_PRICES, landing, fk))
     return W.read_fact(spark, ws)
 
@@ -179,14 +180,15 @@ def load_warehouse_job(
         for spec in specs:
             feed = m.table(spec.feed)
             history = ws.publish(spec.table, W.empty_history(spark, spec)) if spec.kind == "history" else None
-            for fk in W.load_dates(feed):
-                step = f"{spec.table}:{fk}"
+            dates = W.load_dates(feed)
 
-                def land(feed=feed, spec=spec, fk=fk):
-                    W.land_feed(feed, spec, landing, [fk])
-                    return None
+            def land(feed=feed, spec=spec, dates=dates):
+                W.land_feed(feed, spec, landing, dates)
+                return None
 
-                audit.step(f"land {step}", land)
+            audit.step(f"land {spec.feed}:{','.join(dates)}", land)
+            for fk in dates:
+                step = f"{spec.table}:{fk}"
 
                 def stage(spec=spec, fk=fk):
                     staged = _stage_landed(spark, spec, landing, fk)

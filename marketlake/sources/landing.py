@@ -26,11 +26,20 @@ def shortest_decimal_text(c: Column) -> Column:
     """
     plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0")
     small_or_huge = (F.abs(c) >= F.lit(1e16)) | ((F.abs(c) < F.lit(1e-4)) & (c != 0))
+    sci = c.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(sci, "^(-?[0-9.]+)E", 1), "\\.0$", "")
+    exponent = F.regexp_extract(sci, "E(-?[0-9]+)$", 1).cast("int")
+    scientific = F.concat(
+        mantissa,
+        F.lit("e"),
+        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
+    )
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(c), F.lit("nan"))
         .when(c == 0, F.when(F.signum(c) < 0, F.lit("-0.0")).otherwise(F.lit("0.0")))
-        .when(small_or_huge, c.cast("string"))
+        .when(small_or_huge, scientific)
         .otherwise(plain)
     )
 
@@ -47,7 +56,7 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def landing_path(root: str, feed: str, fk_date: str) -> str:
-    return f"{root.rstrip('/')}/{feed}/{fk_date}"
+    return f"{root.rstrip('/')}/{feed}/load={fk_date}"
 
 
 def land_raw_csv(df: DataFrame, root: str, feed: str, fk_date: str) -> str:
@@ -60,6 +69,19 @@ def land_raw_csv(df: DataFrame, root: str, feed: str, fk_date: str) -> str:
     return target
 
 
+def land_batches(df: DataFrame, root: str, feed: str, date_col: str = "fk_date") -> None:
+    """Land every load date of ``df`` in one write, one header-CSV folder per date.
+
+    Only the dates present are replaced (dynamic partition overwrite), so a
+    rerun of a batch overwrites its own landing and leaves the others.
+    """
+    text = as_text(df).withColumn("load", F.col(date_col).cast("string"))
+    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load")
+    for k, v in CSV_OPTIONS.items():
+        writer = writer.option(k, v)
+    writer.csv(f"{root.rstrip('/')}/{feed}")
+
+
 def read_raw_csv(spark: SparkSession, folders: Iterable[str], columns: list[str]) -> DataFrame:
     """Read landed batches by header name with every column as text.
 
