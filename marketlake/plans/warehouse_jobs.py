@@ -6,6 +6,8 @@ the table it published.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -159,15 +161,24 @@ LOAD_REPORT_SCHEMA = StructType(
 
 
 def load_warehouse_job(
-    spark: SparkSession, data_dir: str, specs=SP.WAREHOUSE_SPECS, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    specs=SP.WAREHOUSE_SPECS,
+    workspace: Workspace | None = None,
+    parallel_tables: int | None = None,
 ) -> DataFrame:
     """Land, stage and load all five feeds for every load date, auditing each step.
 
     ``fact_`` tables replace their load-date partition; ``dim_`` and ``factless_``
-    tables merge as Type 2 history; any other prefix is an error. The run stops
-    at the first failed step. Returns one row per table and load date with the
-    staged, total and current row counts, all taken by observations on the
-    writes rather than by extra passes.
+    tables merge as Type 2 history; any other prefix is an error. Returns one row
+    per table and load date with the staged, total and current row counts, all
+    taken by observations on the writes rather than by extra passes.
+
+    The tables share no data, so each table's chain of steps (land, then stage
+    and load every load date in order) runs on its own driver thread and Spark
+    schedules their jobs side by side; ``parallel_tables`` caps how many run at
+    once (all by default, 1 runs them one after another). The first failed step
+    fails the run: no table starts another step after it, and its error is raised.
     """
     for spec in specs:
         spec.kind  # rejects an unknown table prefix before anything is written
@@ -175,57 +186,85 @@ def load_warehouse_job(
     ws = workspace or Workspace.create(spark, "load_warehouse")
     audit = RunAudit(spark, ws, "load_warehouse")
     landing = ws.path("raw")
-    report = []
+    failed = threading.Event()
+
+    def guarded(name: str, action):
+        if failed.is_set():
+            raise _Stopped(name)
+        try:
+            return audit.step(name, action)
+        except Exception:
+            failed.set()
+            raise
+
+    def load_table(spec: SP.TableSpec) -> list[tuple]:
+        feed = m.table(spec.feed)
+        history = ws.publish(spec.table, W.empty_history(spark, spec)) if spec.kind == "history" else None
+        dates = W.load_dates(feed)
+
+        def land():
+            W.land_feed(feed, spec, landing, dates)
+
+        guarded(f"land {spec.feed}:{','.join(dates)}", land)
+        rows = []
+        for fk in dates:
+            step = f"{spec.table}:{fk}"
+
+            def stage(fk=fk):
+                staged = _stage_landed(spark, spec, landing, fk)
+                staged = W.extract_window(staged, spec, fk, staging_names=True).distinct()
+                observed, obs = counted(staged)
+                ws.overwrite(f"stg_{spec.table}", observed)
+                n = int(obs.get.get("rows", 0))
+                if n == 0:
+                    raise ValueError(f"{spec.feed} batch {fk} is empty")
+                return n
+
+            staged_rows = guarded(f"stage {step}", stage)
+            staged = spark.read.schema(W.staging_schema(spec)).parquet(ws.path(f"stg_{spec.table}"))
+            if spec.kind == "fact":
+                guarded(f"load {step}", lambda staged=staged: W.replace_fact_batch(ws, staged))
+                total = current = W.read_fact(spark, ws).count()
+            else:
+                merged, quarantined = W.merge_batch(history, W.to_warehouse_names(staged, spec), spec, fk)
+                counts = {}
+
+                def load(merged=merged):
+                    observed, obs = counted_valid(merged)
+                    counts["df"] = ws.publish(spec.table, observed)
+                    counts.update(obs.get)
+                    return int(obs.get.get("rows", 0))
+
+                guarded(f"load {step}", load)
+                history = counts["df"]
+                ws.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
+                total, current = int(counts.get("rows", 0)), int(counts.get("valid_rows", 0))
+            rows.append((spec.table, fk, int(staged_rows), int(total), int(current)))
+        return rows
+
+    workers = max(1, min(parallel_tables or len(specs), len(specs)))
+    report, errors = [], []
     try:
-        for spec in specs:
-            feed = m.table(spec.feed)
-            history = ws.publish(spec.table, W.empty_history(spark, spec)) if spec.kind == "history" else None
-            dates = W.load_dates(feed)
-
-            def land(feed=feed, spec=spec, dates=dates):
-                W.land_feed(feed, spec, landing, dates)
-                return None
-
-            audit.step(f"land {spec.feed}:{','.join(dates)}", land)
-            for fk in dates:
-                step = f"{spec.table}:{fk}"
-
-                def stage(spec=spec, fk=fk):
-                    staged = _stage_landed(spark, spec, landing, fk)
-                    staged = W.extract_window(staged, spec, fk, staging_names=True).distinct()
-                    observed, obs = counted(staged)
-                    ws.overwrite(f"stg_{spec.table}", observed)
-                    n = int(obs.get.get("rows", 0))
-                    if n == 0:
-                        raise ValueError(f"{spec.feed} batch {fk} is empty")
-                    return n
-
-                staged_rows = audit.step(f"stage {step}", stage)
-                staged = spark.read.schema(W.staging_schema(spec)).parquet(ws.path(f"stg_{spec.table}"))
-                if spec.kind == "fact":
-                    audit.step(f"load {step}", lambda staged=staged: W.replace_fact_batch(ws, staged))
-                    total = current = W.read_fact(spark, ws).count()
-                else:
-                    merged, quarantined = W.merge_batch(history, W.to_warehouse_names(staged, spec), spec, fk)
-                    counts = {}
-
-                    def load(merged=merged):
-                        observed, obs = counted_valid(merged)
-                        written = ws.publish(spec.table, observed)
-                        counts.update(obs.get)
-                        counts["df"] = written
-                        return int(obs.get.get("rows", 0))
-
-                    audit.step(f"load {step}", load)
-                    history = counts["df"]
-                    ws.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
-                    total, current = int(counts.get("rows", 0)), int(counts.get("valid_rows", 0))
-                report.append((spec.table, fk, int(staged_rows), int(total), int(current)))
+        with ThreadPoolExecutor(max_workers=workers, thread_name_prefix="load-table") as pool:
+            futures = [pool.submit(load_table, spec) for spec in specs]
+            for fut in futures:
+                try:
+                    report.extend(fut.result())
+                except _Stopped:
+                    pass
+                except Exception as exc:
+                    errors.append(exc)
     finally:
         audit.flush()
+    if errors:
+        raise errors[0]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
+class _Stopped(Exception):
+    """A table's next step was skipped because another table's step failed."""
+
+
 def counted_valid(df: DataFrame):
     """``df`` with an observation of its row count and its count of current (valid) versions."""
     obs = Observation("history")

@@ -8,6 +8,7 @@ instead of feeding stale rows onwards.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from datetime import datetime
 
@@ -43,7 +44,8 @@ class RunAudit:
     Events are buffered and appended in one small write per ``flush`` (at the
     end of a job, and always before a failure propagates), so auditing adds one
     tiny write per run instead of one per event. ``flush_every`` bounds how many
-    events may wait in the buffer.
+    events may wait in the buffer. Steps of one run may execute on several
+    threads (independent tables loaded side by side); the buffer is guarded.
     """
 
     def __init__(self, spark: SparkSession, workspace: Workspace, job: str, table: str = "audit", flush_every: int = 200):
@@ -53,15 +55,20 @@ class RunAudit:
         self.table_name = table
         self.flush_every = flush_every
         self._pending: list[tuple] = []
+        self._lock = threading.Lock()
 
     def record(self, step: str, status: str, rows: int | None = None, error: str | None = None) -> None:
-        self._pending.append((self.job, step, status, rows, (error or None) and error[:ERROR_CHARS], datetime.now()))
-        if len(self._pending) >= self.flush_every:
+        event = (self.job, step, status, rows, (error or None) and error[:ERROR_CHARS], datetime.now())
+        with self._lock:
+            self._pending.append(event)
+            full = len(self._pending) >= self.flush_every
+        if full:
             self.flush()
 
     def flush(self) -> None:
-        if self._pending:
+        with self._lock:
             rows, self._pending = self._pending, []
+        if rows:
             self.workspace.append(self.table_name, self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1))
 
     def step(self, step: str, action: Callable[[], int | None]):
