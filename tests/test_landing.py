@@ -31,3 +31,14 @@ def test_round_trip_keeps_codes_and_na(spark, tmp_path):
     assert ("010", None, "1e-07", 'say "x"') in got
     assert any(r[0] == "NA" and r[2] == "123456789.0" for r in got)
     assert ("X", "Y", repr(-2.5e17), "big") in got
+
+
+def test_double_text_over_all_magnitudes(spark):
+    values = [
+        0.0, -0.0, 1.0, -1.5, 1e-3, 9.99e-4, 3.149143427927032e-4, 1e-4, 9.9e-5, 1e-5, 1e-300, 5e-310,
+        1e7, 9999999.5, 12345678.0, 123456789.123, 4.17223507e11, 1e15, 9.999999999999998e15,
+        1e16, 2.5e17, -2.5e17, 2.736022874968199e16, 1e300, 0.1, 0.30000000000000004, 1100.0, 42.25,
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r["v"] for r in as_text(df).collect()]
+    assert got == [repr(v) for v in values]
