@@ -63,8 +63,7 @@ def test_ex_rights_terms(spark, data_root):
     assert got == brute_terms(sf)
 
 
-def test_adjustment_factors(spark, data_root):
-    sf = os.path.join(data_root, "sf0.01")
+def brute_factors(sf):
     terms = brute_terms(sf)
     con = duckdb.connect()
     first = dict(
@@ -89,5 +88,64 @@ def test_adjustment_factors(spark, data_root):
             for _, r in b[i + 1 :]:
                 f *= r
             want[(code, b[i][0])] = (b[i + 1][0], _q(f, Q16))
+    return want
+
+
+def test_adjustment_factors(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    want = brute_factors(sf)
     got = {(r["sec_code"], r["period_start"]): (r["period_end"], r["factor"]) for r in adjustment_jobs.adjustment_factors_job(spark, sf).collect()}
     assert got == want
+
+
+def _factor_lookup(sf):
+    periods = defaultdict(list)
+    for (code, start), (end, factor) in brute_factors(sf).items():
+        periods[code].append((start, end, factor))
+
+    def factor(code, day):
+        for start, end, f in periods.get(code, ()):
+            if start <= day < end:
+                return f
+        return None
+
+    return factor
+
+
+def test_back_adjusted_daily_bars(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    factor = _factor_lookup(sf)
+    prices = ("open_price", "high_price", "low_price", "close_price", "average_price")
+    cols = ", ".join([*prices, *["ad_" + p for p in prices]])
+    rows = duckdb.connect().execute(
+        f"SELECT sec_code, trans_date, modified_by, {cols} FROM read_parquet('{sf}/daily_bars.parquet')"
+    ).fetchall()
+    want = []
+    for code, day, by, *vals in rows:
+        raw, ad = vals[:5], vals[5:]
+        f = factor(code, day)
+        if f is None:
+            want.append((code, day, *ad, by))
+        else:
+            want.append((code, day, *[_q(v * f, Q4) for v in raw], "adjust_history"))
+    got = [
+        (r["sec_code"], r["trans_date"], *[r["ad_" + p] for p in prices], r["modified_by"])
+        for r in adjustment_jobs.back_adjust_daily_job(spark, sf).collect()
+    ]
+    key = lambda t: tuple("" if x is None else str(x) for x in t)
+    assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_back_adjusted_ticks(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    factor = _factor_lookup(sf)
+    rows = duckdb.connect().execute(
+        f"SELECT trade_id, sec_code, trading_date, match_price, ad_match_price FROM read_parquet('{sf}/ticks.parquet')"
+    ).fetchall()
+    want = []
+    for tid, code, day, price, ad in rows:
+        f = factor(code, day)
+        want.append((tid, code, day, price, ad if f is None else _q(price * f, Q4)))
+    got = [tuple(r) for r in adjustment_jobs.back_adjust_ticks_job(spark, sf).collect()]
+    key = lambda t: tuple("" if x is None else str(x) for x in t)
+    assert sorted(got, key=key) == sorted(want, key=key)
