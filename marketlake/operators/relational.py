@@ -70,10 +70,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataF
     return best.select("_best._row.*")
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Every row after the first of its key under ``order``; NULL key parts compare equal."""
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).drop("_rn")
+def _row_identity(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns that identify each row.
+
+    A direct file scan exposes its file path and row index (stable across task
+    retries); any other frame gets a generated id, which is stable as long as
+    its input partitioning is.
+    """
+    try:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_rid_file"), F.col("_metadata.row_index").alias("_rid_row"))
+        return tagged, ["_rid_file", "_rid_row"]
+    except Exception:
+        return df.withColumn("_rid_row", F.monotonically_increasing_id()), ["_rid_row"]
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str], greatest_first: Sequence[str]) -> DataFrame:
+    """Every row after the first of its key, rows ranked by ``greatest_first`` descending, NULLs last.
+
+    NULL key parts compare equal; among rows that tie on the ranking columns the
+    one with the greatest row identity counts as first. The first row of each
+    key comes from a combinable ``max(struct)`` aggregate, and the rest is an
+    anti join on the unique row identity, so no key is gathered into one task
+    however many rows it holds.
+    """
+    tagged, rid = _row_identity(df)
+    ranking = F.struct(*[F.col(c) for c in greatest_first], *[F.col(c) for c in rid])
+    firsts = tagged.groupBy(*[F.col(k) for k in keys]).agg(F.max(ranking).alias("_first"))
+    first_ids = firsts.select(*[F.col(f"_first.{c}").alias(c) for c in rid])
+    return tagged.join(first_ids, rid, "left_anti").drop(*rid)
 
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "_pos") -> DataFrame:

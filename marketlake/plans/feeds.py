@@ -58,8 +58,7 @@ def statement_restatements(feed: DataFrame) -> DataFrame:
 
 def duplicate_statement_keys(feed: DataFrame) -> DataFrame:
     """Rows after the first of each five-part line key within a load (newest, then largest, first)."""
-    order = [F.col("modifiedDate").desc_nulls_last(), F.col("numericValue").desc_nulls_last()]
-    dup = duplicate_keys(feed, [*STATEMENT_KEY, "fk_date"], order)
+    dup = duplicate_keys(feed, [*STATEMENT_KEY, "fk_date"], ["modifiedDate", "numericValue"])
     return dup.select(*STATEMENT_KEY, "numericValue", "modifiedDate", "fk_date")
 
 

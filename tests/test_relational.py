@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from marketlake.operators.relational import asof_lookup, latest_per_key, range_join, with_positions
+from marketlake.operators.relational import asof_lookup, duplicate_keys, latest_per_key, range_join, with_positions
 
 
 def _bars(rng):
@@ -59,3 +59,25 @@ def test_positions_are_gap_free_and_ordered(spark):
     out = with_positions(df, ["x"]).collect()
     assert sorted(r["_pos"] for r in out) == list(range(5000))
     assert all(r["_pos"] == r["x"] for r in out)
+
+
+def test_duplicate_keys_drop_exactly_one_first_row_per_key(spark):
+    rows = [
+        ("a", 1, "2024-01-02", 5.0),
+        ("a", 1, "2024-01-02", 5.0),  # exact copy of the first row
+        ("a", 1, "2024-01-01", 9.0),
+        ("a", 1, None, 1.0),
+        (None, 1, "2024-01-01", 1.0),  # NULL key parts compare equal
+        (None, 1, "2024-01-03", 1.0),
+        ("b", 2, "2024-01-01", None),
+        ("c", 3, "2024-01-01", 2.0),
+    ] + [("hot", 7, "2024-01-01", float(i % 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, j int, d string, v double")
+    got = sorted(map(tuple, duplicate_keys(df, ["k", "j"], ["d", "v"]).collect()), key=str)
+    want = [
+        ("a", 1, "2024-01-02", 5.0),
+        ("a", 1, "2024-01-01", 9.0),
+        ("a", 1, None, 1.0),
+        (None, 1, "2024-01-01", 1.0),
+    ] + [("hot", 7, "2024-01-01", float(i % 3)) for i in range(300) if i != 2]
+    assert got == sorted(want, key=str)
