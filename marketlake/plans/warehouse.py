@@ -3,9 +3,10 @@
 Each feed carries one batch per load date (``fk_date``, ``yyyyMMdd``). A batch is
 conformed to its typed staging schema by name, limited to its extract window,
 deduplicated, split into clean and quarantined rows (NULL keys, keys with
-conflicting rows) and merged. Batches apply in ascending load-date order; each
-merged history is published as a new table version, which also cuts the lineage
-of the replay.
+conflicting rows) and merged into the current versions. Batches apply in
+ascending load-date order; each load's output (the versions it closed and the
+current versions after it) is published as a new table version, which also cuts
+the lineage of the replay. Closed versions are written once and never rewritten.
 """
 
 from __future__ import annotations
@@ -99,10 +100,14 @@ def empty_history(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], history_schema(spec))
 
 
-def merge_batch(history: DataFrame, staged: DataFrame, spec: TableSpec, fk_date: str) -> tuple[DataFrame, DataFrame]:
-    """Quarantine, then SCD2-merge one staged batch. Returns ``(new history, quarantined rows)``."""
+def merge_batch(current: DataFrame, staged: DataFrame, spec: TableSpec, fk_date: str) -> tuple[DataFrame, DataFrame]:
+    """Quarantine, then SCD2-merge one staged batch into the current versions.
+
+    Returns ``(changes, quarantined rows)``: the versions this load closes and
+    every current version after it, as ``Workspace.publish_history`` stores them.
+    """
     clean, quarantined = quarantine_batch(staged.drop("fk_date"), spec.keys)
-    return scd2_merge(history, clean, spec.keys, spec.tracked, fk_date), quarantined
+    return scd2_merge(current, clean, spec.keys, spec.tracked, fk_date), quarantined
 
 
 def replay_history(
@@ -123,16 +128,18 @@ def replay_history(
         dates = [d for d in dates if d < before]
     if up_to is not None:
         dates = [d for d in dates if d <= up_to]
-    history = workspace.publish(spec.table, empty_history(spark, spec))
+    schema = history_schema(spec)
+    workspace.publish_history(spec.table, empty_history(spark, spec))
     last = None
     for fk in dates:
         if last is not None and fk <= last:
             raise ValueError(f"{spec.table}: load date {fk} is not after {last}")
-        merged, quarantined = merge_batch(history, staged_batch(feed, spec, fk), spec, fk)
+        current = workspace.current_versions(spec.table, schema)
+        changes, quarantined = merge_batch(current, staged_batch(feed, spec, fk), spec, fk)
         workspace.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
-        history = workspace.publish(spec.table, merged)
+        workspace.publish_history(spec.table, changes)
         last = fk
-    return history
+    return workspace.read_history(spec.table, schema)
 
 
 # ---- price fact ---------------------------------------------------------------------------

@@ -199,7 +199,9 @@ def load_warehouse_job(
 
     def load_table(spec: SP.TableSpec) -> list[tuple]:
         feed = m.table(spec.feed)
-        history = ws.publish(spec.table, W.empty_history(spark, spec)) if spec.kind == "history" else None
+        if spec.kind == "history":
+            ws.publish_history(spec.table, W.empty_history(spark, spec))
+        closed_rows = 0
         dates = W.load_dates(feed)
 
         def land():
@@ -226,19 +228,21 @@ def load_warehouse_job(
                 guarded(f"load {step}", lambda staged=staged: W.replace_fact_batch(ws, staged))
                 total = current = W.read_fact(spark, ws).count()
             else:
-                merged, quarantined = W.merge_batch(history, W.to_warehouse_names(staged, spec), spec, fk)
+                current_versions = ws.current_versions(spec.table, W.history_schema(spec))
+                changes, quarantined = W.merge_batch(current_versions, W.to_warehouse_names(staged, spec), spec, fk)
                 counts = {}
 
-                def load(merged=merged):
-                    observed, obs = counted_valid(merged)
-                    counts["df"] = ws.publish(spec.table, observed)
+                def load(changes=changes):
+                    observed, obs = counted_valid(changes)
+                    ws.publish_history(spec.table, observed)
                     counts.update(obs.get)
                     return int(obs.get.get("rows", 0))
 
                 guarded(f"load {step}", load)
-                history = counts["df"]
                 ws.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
-                total, current = int(counts.get("rows", 0)), int(counts.get("valid_rows", 0))
+                current = int(counts.get("valid_rows", 0))
+                closed_rows += int(counts.get("rows", 0)) - current
+                total = closed_rows + current
             rows.append((spec.table, fk, int(staged_rows), int(total), int(current)))
         return rows
 

@@ -17,6 +17,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -93,6 +95,41 @@ class Workspace:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.path(name)}/v={versions[-1]}")
 
+    # ---- Type 2 histories -----------------------------------------------------------
+    def publish_history(self, name: str, changes: DataFrame) -> None:
+        """Write one load's merge output as the next version of history ``name``.
+
+        ``changes`` holds the versions this load closed (``valid`` false) and every
+        current version after it (``valid`` true), partitioned by ``valid``. Closed
+        versions are written once, by the load that closed them, so a load
+        rewrites only the current versions and never the closed past.
+        """
+        table_path = self.path(name)
+        versions = list_versions(self.spark, table_path)
+        nxt = (versions[-1] + 1) if versions else 0
+        changes.write.mode("errorifexists").partitionBy("valid").parquet(f"{table_path}/v={nxt}")
+
+    def _history_part(self, name: str, schema: StructType, versions: list[int], valid: bool) -> DataFrame:
+        part_schema = StructType([f for f in schema.fields if f.name != "valid"])
+        flag = "true" if valid else "false"
+        paths = [p for p in (f"{self.path(name)}/v={v}/valid={flag}" for v in versions) if path_exists(self.spark, p)]
+        if paths:
+            df = self.spark.read.schema(part_schema).parquet(*paths)
+        else:
+            df = self.spark.createDataFrame([], part_schema)
+        return df.withColumn("valid", F.lit(valid)).select(*[f.name for f in schema.fields])
+
+    def current_versions(self, name: str, schema: StructType) -> DataFrame:
+        """Current (``valid``) versions of history ``name`` as of its latest load."""
+        versions = list_versions(self.spark, self.path(name))
+        return self._history_part(name, schema, versions[-1:], True)
+
+    def read_history(self, name: str, schema: StructType) -> DataFrame:
+        """Whole history ``name``: versions closed by every load, then the latest current versions."""
+        versions = list_versions(self.spark, self.path(name))
+        closed = self._history_part(name, schema, versions, False)
+        return closed.unionByName(self._history_part(name, schema, versions[-1:], True))
+
     # ---- plain tables -------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         target = self.path(name)
