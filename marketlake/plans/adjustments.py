@@ -148,13 +148,19 @@ def back_adjust_ticks(ticks: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def rows_in_periods(df: DataFrame, factors: DataFrame, date_col: str, name: str) -> DataFrame:
-    """Per security, the number of rows of ``df`` whose date lies inside a period."""
+    """Per security, the number of rows of ``df`` whose date lies inside a period.
+
+    Rows are counted per security and day first (partial aggregation before the
+    shuffle), so the range join meets one row per security day instead of
+    every trade.
+    """
+    per_day = df.groupBy("sec_code", date_col).agg(F.count("*").alias("_n"))
     f = factors.select("sec_code", "period_start", "period_end")
     j = range_join(
-        df.select("sec_code", date_col), f, "sec_code", date_col, "period_start", "period_end", how="inner",
+        per_day, f, "sec_code", date_col, "period_start", "period_end", how="inner",
         broadcast_max_rows=FACTOR_BROADCAST_ROWS,
     )
-    return j.groupBy("sec_code").agg(F.count("*").alias(name))
+    return j.groupBy("sec_code").agg(F.sum("_n").alias(name))
 
 
 # ---- adjustment log -----------------------------------------------------------------------

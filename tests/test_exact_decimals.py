@@ -149,3 +149,25 @@ def test_back_adjusted_ticks(spark, data_root):
     got = [tuple(r) for r in adjustment_jobs.back_adjust_ticks_job(spark, sf).collect()]
     key = lambda t: tuple("" if x is None else str(x) for x in t)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_adjust_history_summary(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    factors = brute_factors(sf)
+    factor = _factor_lookup(sf)
+    con = duckdb.connect()
+    want = {}
+    for (code, _), (end, f) in factors.items():
+        periods, daily, ticks, latest = want.get(code, (0, 0, 0, (None, None)))
+        want[code] = (periods + 1, 0, 0, max(latest, (end, f)) if latest[0] is not None else (end, f))
+    daily = defaultdict(int)
+    for code, day in con.execute(f"SELECT sec_code, trans_date FROM read_parquet('{sf}/daily_bars.parquet')").fetchall():
+        if factor(code, day) is not None:
+            daily[code] += 1
+    ticks = defaultdict(int)
+    for code, day in con.execute(f"SELECT sec_code, trading_date FROM read_parquet('{sf}/ticks.parquet')").fetchall():
+        if factor(code, day) is not None:
+            ticks[code] += 1
+    want = {code: (p, daily[code], ticks[code], latest[1]) for code, (p, _, _, latest) in want.items()}
+    got = {r["sec_code"]: (r["periods"], r["daily_rows"], r["tick_rows"], r["latest_factor"]) for r in adjustment_jobs.adjust_history_job(spark, sf).collect()}
+    assert got == want
