@@ -18,6 +18,9 @@ def _q(x, q):
     return x.quantize(q, rounding=ROUND_HALF_UP)
 
 
+COMPONENTS = {}  # (sf, sec_code, rights_date) -> (stockdiv, kinddiv, issue, issue price), filled by brute_terms
+
+
 def brute_terms(sf):
     con = duckdb.connect()
     acts = con.execute(
@@ -51,9 +54,11 @@ def brute_terms(sf):
         value = sum((r[2] * r[3] for r in issues), Decimal(0))
         adj = (p - cash + value) / (1 + stock + kind + issue)
         out[(code, rd)] = (_q(adj, Q4), _q(cash, Q4), _q(adj / p, Q10), _q(cash / p, Q10), "Y" if issues else "N")
+        COMPONENTS[(sf, code, rd)] = (_q(stock, Q10), _q(kind, Q10), _q(issue, Q10), _q(value / issue, Q4) if issue else Decimal(0))
     return out
 
 
+
 def test_ex_rights_terms(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     got = {
@@ -171,3 +176,22 @@ def test_adjust_history_summary(spark, data_root):
     want = {code: (p, daily[code], ticks[code], latest[1]) for code, (p, _, _, latest) in want.items()}
     got = {r["sec_code"]: (r["periods"], r["daily_rows"], r["tick_rows"], r["latest_factor"]) for r in adjustment_jobs.adjust_history_job(spark, sf).collect()}
     assert got == want
+
+
+def test_adjustment_log_on_the_next_working_day(spark, data_root):
+    sf = os.path.join(data_root, "sf0.1")
+    terms = {k: v for k, v in brute_terms(sf).items() if k[1] == N}
+    assert terms, "the tables have actions going ex on the next working day"
+    est = {r["sec_code"]: r for r in adjustment_jobs.estimate_adjustments_job(spark, sf).collect()}
+    assert set(est) == {code for code, _ in terms}
+    for (code, rd), (adj, cash, ratio, div_ratio, flag) in terms.items():
+        stock, kind, issue, issue_price = COMPONENTS[(sf, code, rd)]
+        r = est[code]
+        assert (r["adjust_date"], r["estimated_ratio"], r["adjust_ratio"], r["created_by"]) == (N, ratio, None, "estimate")
+        assert (r["temp_dividend"], r["temp_div_ratio"], r["temp_stockdiv"], r["temp_kinddiv"]) == (cash, div_ratio, stock, kind)
+        assert (r["temp_issue"], r["temp_issue_price"], r["temp_issue_flag"]) == (issue, issue_price, flag)
+    fin = {r["sec_code"]: r for r in adjustment_jobs.finalize_adjustments_job(spark, sf).collect()}
+    assert set(fin) == set(est)
+    for (code, _), (adj, cash, ratio, div_ratio, flag) in terms.items():
+        r = fin[code]
+        assert (r["estimated_ratio"], r["adjust_ratio"], r["dividend"], r["issue_flag"], r["temp_issue_flag"]) == (ratio, ratio, cash, flag, flag)
