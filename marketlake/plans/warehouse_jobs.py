@@ -136,14 +136,19 @@ def _stage_landed(spark, spec: SP.TableSpec, landing_root: str, fk: str) -> Data
 
 
 def load_stock_price_fact_job(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Land, stage and load every price batch into the fact, replacing each load date's partition."""
+    """Land, stage and load every price batch into the fact, replacing each load date's partition.
+
+    All landed batches are typed in one read and written in one dynamic
+    partition overwrite: each load date present replaces its own partition and
+    leaves the others, exactly as loading the batches one after another would.
+    """
     feed = MarketData(spark, data_dir).price_feed
     ws = workspace or Workspace.create(spark, "fact_stock_price")
     landing = ws.path("raw")
     dates = W.load_dates(feed)
     W.land_feed(feed, SP.STOCK_PRICES, landing, dates)
-    for fk in dates:
-        W.replace_fact_batch(ws, _stage_landed(spark, SP.STOCK_PRICES, landing, fk))
+    text = W.read_landed(spark, SP.STOCK_PRICES, landing, dates)
+    W.replace_fact_batch(ws, W.conform_to_schema(text, SP.STOCK_PRICES))
     return W.read_fact(spark, ws)
 
 
