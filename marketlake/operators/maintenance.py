@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.relational import with_positions
@@ -206,3 +206,39 @@ def scd2_merge(
     merged = j.select(F.inline(versions))
     merged = merged.select(*[F.col(c).cast(history.schema[c].dataType).alias(c) for c in history.columns])
     return closed.unionByName(merged)
+
+
+def scd2_replay(
+    batches: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    load_col: str = "fk_date",
+    open_end="9999-01-01",
+) -> DataFrame:
+    """The Type 2 history that applying every clean batch in load order would build, in one pass.
+
+    ``batches`` holds one row per key and load (``load_col``, ``yyyyMMdd``). A
+    key absent from a load keeps its current version, so a key's versions
+    depend only on the loads that carry it: a version opens at the key's first
+    load and wherever a tracked value differs (NULL-safely) from the key's
+    previous load, and closes the day before the next one opens. Both windows
+    are partitioned by key and hold at most one row per load, so no key is
+    gathered beyond its number of loads, and the replay is one shuffle instead
+    of one merge per load.
+    """
+    value_cols = [c for c in batches.columns if c != load_col]
+    by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(load_col))
+    first = F.lag(F.col(load_col)).over(by_key).isNull()
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.lag(F.col(c)).over(by_key).eqNullSafe(F.col(c))
+    opened = batches.withColumn("_opens", first | changed).where(F.col("_opens")).drop("_opens")
+    eff = F.to_date(F.col(load_col), "yyyyMMdd")
+    next_eff = F.lead(eff).over(by_key)
+    return opened.select(
+        *[F.col(c) for c in value_cols],
+        F.col(load_col).alias("fk_date"),
+        eff.alias("eff_date"),
+        F.coalesce(F.date_sub(next_eff, 1), F.lit(open_end).cast("date")).alias("end_date"),
+        next_eff.isNull().alias("valid"),
+    )

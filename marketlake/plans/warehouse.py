@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
-from marketlake.operators.maintenance import quarantine_batch, scd2_merge
+from marketlake.operators.maintenance import quarantine_batch, scd2_merge, scd2_replay
 from marketlake.plans.specs import SCALED_TO_DONG, STOCK_PRICES, TableSpec
 from marketlake.sources.landing import land_batches, landing_path, read_raw_csv
 from marketlake.sources.snapshots import Workspace
@@ -69,17 +69,19 @@ def to_warehouse_names(staged: DataFrame, spec: TableSpec) -> DataFrame:
     return staged.select(*[F.col(c.staging).alias(c.warehouse) for c in spec.columns], "fk_date")
 
 
-def extract_window(rows: DataFrame, spec: TableSpec, fk_date: str, staging_names: bool = False) -> DataFrame:
+def extract_window(rows: DataFrame, spec: TableSpec, fk_date, staging_names: bool = False) -> DataFrame:
     """Keep rows whose windowed date lies within the extract window around the load date.
 
-    ``staging_names`` selects the column by its staging name instead of its warehouse name.
+    ``fk_date`` is one load date (``yyyyMMdd`` text) or a column holding each
+    row's own. ``staging_names`` selects the column by its staging name instead
+    of its warehouse name.
     """
     if spec.window_column is None:
         return rows
     column = spec.window_column
     if staging_names:
         column = next(c.staging for c in spec.columns if c.warehouse == spec.window_column)
-    load = F.to_date(F.lit(fk_date), "yyyyMMdd")
+    load = F.to_date(fk_date if isinstance(fk_date, Column) else F.lit(fk_date), "yyyyMMdd")
     lo = F.date_sub(load, spec.window_back)
     hi = F.date_add(load, spec.window_ahead)
     return rows.where(F.col(column).between(lo, hi))
@@ -121,24 +123,23 @@ def replay_history(
     """Apply every batch of ``feed`` in load-date order to an empty history and publish it.
 
     ``before`` stops short of a load date (exclusive); ``up_to`` includes it.
-    Each step is published, so the returned frame reads the last version.
+    All batches are staged together, each limited to the extract window around
+    its own load date, deduplicated and quarantined per load; the history is
+    then built in one pass (``scd2_replay``) instead of one merge per load, and
+    published as one version.
     """
-    dates = load_dates(feed)
+    rows = feed.where(F.col("fk_date").isNotNull())
     if before is not None:
-        dates = [d for d in dates if d < before]
+        rows = rows.where(F.col("fk_date") < F.lit(before))
     if up_to is not None:
-        dates = [d for d in dates if d <= up_to]
+        rows = rows.where(F.col("fk_date") <= F.lit(up_to))
+    staged = to_warehouse_names(conform_to_schema(rows, spec), spec)
+    staged = extract_window(staged, spec, F.col("fk_date")).distinct()
+    clean, quarantined = quarantine_batch(staged, [*spec.keys, "fk_date"])
+    workspace.append(f"{spec.table}_quarantine", quarantined)
     schema = history_schema(spec)
-    workspace.publish_history(spec.table, empty_history(spark, spec))
-    last = None
-    for fk in dates:
-        if last is not None and fk <= last:
-            raise ValueError(f"{spec.table}: load date {fk} is not after {last}")
-        current = workspace.current_versions(spec.table, schema)
-        changes, quarantined = merge_batch(current, staged_batch(feed, spec, fk), spec, fk)
-        workspace.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
-        workspace.publish_history(spec.table, changes)
-        last = fk
+    history = scd2_replay(clean, spec.keys, spec.tracked)
+    workspace.publish_history(spec.table, history.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     return workspace.read_history(spec.table, schema)
 
 
