@@ -84,7 +84,8 @@ def python_replay(sf, spec):
         (warehouse_jobs.load_financial_model_history_job, FINANCIAL_MODELS),
     ],
 )
-def test_replay_matches_python(spark, data_root, job, spec):
-    sf = os.path.join(data_root, "sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_replay_matches_python(spark, data_root, job, spec, folder):
+    sf = os.path.join(data_root, folder)
     got = sorted(tuple(map(str, r)) for r in job(spark, sf).collect())
     assert got == python_replay(sf, spec)
