@@ -195,3 +195,19 @@ def test_adjustment_log_on_the_next_working_day(spark, data_root):
     for (code, _), (adj, cash, ratio, div_ratio, flag) in terms.items():
         r = fin[code]
         assert (r["estimated_ratio"], r["adjust_ratio"], r["dividend"], r["issue_flag"], r["temp_issue_flag"]) == (ratio, ratio, cash, flag, flag)
+
+
+def test_raw_reference_price(spark, data_root):
+    from marketlake.plans.reference_sql import reference_sql
+    from marketlake.sources.tables import MARKET_TABLES
+
+    sf = os.path.join(data_root, "sf0.1")
+    con = duckdb.connect()
+    for name in MARKET_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf}/{name}.parquet')")
+    current = {code: price for code, price, _ in con.execute(reference_sql("current_price")).fetchall()}
+    terms = {code: t[0] for (code, rd), t in brute_terms(sf).items() if rd == N}
+    want = {code: (terms.get(code, price), code in terms) for code, price in current.items()}
+    assert any(ex for _, ex in want.values()), "some listed security goes ex on the next working day"
+    got = {r["sec_code"]: (r["raw_price"], r["ex_rights"]) for r in pricing_jobs.raw_reference_price_job(spark, sf).collect()}
+    assert got == want
