@@ -89,3 +89,45 @@ def test_replay_matches_python(spark, data_root, job, spec, folder):
     sf = os.path.join(data_root, folder)
     got = sorted(tuple(map(str, r)) for r in job(spark, sf).collect())
     assert got == python_replay(sf, spec)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_symbol_change_labels_match_python(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    feed = con.execute(f"SELECT * FROM read_parquet('{sf}/symbol_feed.parquet') WHERE fk_date IS NOT NULL")
+    names = [d[0] for d in feed.description]
+    rows = [dict(zip(names, r)) for r in feed.fetchall()]
+    latest = max(r["fk_date"] for r in rows)
+    spec = SYMBOLS
+    typed = lambda r: tuple(_typed(r[c.feed], c.dtype) for c in spec.columns)
+    wnames = spec.warehouse_names
+    kidx = wnames.index(spec.keys[0])
+    tidx = [wnames.index(t) for t in spec.tracked]
+    current = {}
+    for fk in sorted({r["fk_date"] for r in rows if r["fk_date"] < latest}):
+        per_key = defaultdict(set)
+        for r in rows:
+            if r["fk_date"] == fk and r["code"] is not None:
+                per_key[r["code"]].add(typed(r))
+        for code, rs in per_key.items():
+            if len(rs) == 1:
+                (v,) = rs
+                if code not in current or any(current[code][i] != v[i] for i in tidx):
+                    current[code] = v
+    batch = defaultdict(set)
+    for r in rows:
+        if r["fk_date"] == latest and r["code"] is not None:
+            batch[r["code"]].add(typed(r))
+    want = {}
+    for code, rs in batch.items():
+        if len(rs) != 1:
+            continue
+        (v,) = rs
+        if code not in current:
+            want[code] = ("new", [])
+        else:
+            diff = [spec.columns[i].feed for i in tidx if current[code][i] != v[i]]
+            want[code] = ("changed", diff) if diff else ("unchanged", [])
+    got = {r["code"]: (r["change"], list(r["changed_columns"])) for r in warehouse_jobs.detect_symbol_changes_job(spark, sf).collect()}
+    assert got == want
