@@ -131,3 +131,17 @@ def test_symbol_change_labels_match_python(spark, data_root, folder):
             want[code] = ("changed", diff) if diff else ("unchanged", [])
     got = {r["code"]: (r["change"], list(r["changed_columns"])) for r in warehouse_jobs.detect_symbol_changes_job(spark, sf).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_point_in_time_symbols_match_python(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
+    names = [*SYMBOLS.warehouse_names, "fk_date", "eff_date", "end_date", "valid"]
+    day = "2024-12-10"
+    want = set()
+    for v in python_replay(sf, SYMBOLS):
+        rec = dict(zip(names, v))
+        if rec["eff_date"] <= day <= rec["end_date"]:
+            want.add(tuple(rec[c] for c in ("symbol", "company_id", "status", "trading_floor", "company_name", "eff_date")))
+    got = {tuple(map(str, r)) for r in warehouse_jobs.point_in_time_symbols_job(spark, sf).collect()}
+    assert got == want
