@@ -34,6 +34,7 @@ def training_examples(turns: DataFrame) -> DataFrame:
     repeats its context.
     """
     said = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.scratch import row_key, saved
 
-# Word positions that a seed reads; it ignores those between. Among any 13 words with up
-# to two replaced, at least one place of this mask reads none of the replaced words.
-MASKS = ((0, 1, 3, 6, 7),)
+# Word positions that a seed reads; it ignores those between. Wherever a fifth of an item's
+# words is replaced, at least one of these masks fits somewhere between the replaced ones,
+# for items of eight words or more.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 WINDOW = 13
 SIMILARITY = 0.8
 
@@ -21,16 +20,38 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, words: str) -> DataFrame:
-    """One row per mask and place of ``rows``' word arrays: the other columns, ``place`` and the ``seed`` found there."""
-    others = [c for c in rows.columns if c != words]
+def _seeds(rows: DataFrame) -> DataFrame:
+    """One row per mask and place of ``words``: the other columns, ``place`` and the ``seed`` found there."""
+    others = [c for c in rows.columns if c != "words"]
+    places = rows.select(*others, "words", F.posexplode("words").alias("place", "first"))
+
+    def under(number: int, mask: tuple[int, ...]) -> Column:
+        read = [F.get("words", F.col("place") + offset) for offset in mask]
+        return F.when(F.col("place") + mask[-1] < F.size("words"), F.xxhash64(F.lit(number), *read))
+
+    seeds = F.array(*[under(number, mask) for number, mask in enumerate(MASKS)])
+    return places.select(*others, "place", F.explode(seeds).alias("seed")).where("seed IS NOT NULL")
 
-    def under(mask: tuple[int, ...], number: int) -> DataFrame:
-        places = F.sequence(F.lit(0), F.size(words) - mask[-1] - 1)
-        seeds = F.transform(places, lambda i: F.xxhash64(F.lit(number), *[F.get(F.col(words), i + o) for o in mask]))
-        return rows.where(F.size(words) > mask[-1]).select(*others, F.posexplode(seeds).alias("place", "seed"))
 
-    return reduce(DataFrame.unionByName, [under(mask, number) for number, mask in enumerate(MASKS)])
+def _agreement(item: Column, words: Column, start: Column) -> Column:
+    """How an item agrees with the words from ``start`` on: ``n_equal`` in all and ``best`` among 13 in a row."""
+    skipped = F.greatest(-start, F.lit(0))
+    pairs = F.arrays_zip(
+        F.slice(item, skipped + 1, F.size(item)).alias("item"),
+        F.slice(words, start + skipped + 1, F.size(item) - skipped).alias("word"),
+    )
+
+    def add(sums: Column, pair: Column) -> Column:
+        equal = F.coalesce(pair["item"] == pair["word"], F.lit(False)).cast("int")
+        last = (F.shiftleft(sums["last"], 1) + equal).bitwiseAND((1 << WINDOW) - 1)
+        return F.struct(
+            last.alias("last"),
+            F.greatest(sums["best"], F.bit_count(last)).alias("best"),
+            (sums["n_equal"] + equal).alias("n_equal"),
+        )
+
+    none = F.lit(0)
+    return F.aggregate(pairs, F.struct(none.alias("last"), none.alias("best"), none.alias("n_equal")), add)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -46,33 +67,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``key`` (of the document row), ``doc_id``, ``item_id``, ``start`` (word of the document at
     which the item begins, from 0; negative if its beginning is missing), ``n_equal``
     words and ``similarity`` over the whole item. Null texts and items of fewer than
-    eight words match nothing; repeated document rows count once.
+    five words match nothing; items of five to seven words are sure to be found only if
+    no word is replaced. Repeated document rows count once.
+
+    The benchmark's words and seeds are written first, so Spark knows their size and
+    broadcasts them only while they are small.
     """
     key = row_key(F.col("doc_id"), F.col("text")).alias("key")
-    items = saved(benchmark.select("item_id", words_of(F.col("text")).alias("item")).distinct(), "benchmark_words")
-    item_seeds = saved(_seeds(items, "item").withColumnRenamed("place", "item_place"), "benchmark_seeds")
-    texts = docs.where("text IS NOT NULL").select(key, words_of(F.col("text")).alias("words"))
-    hits = _seeds(texts, "words").join(item_seeds, "seed")
+    items = saved(benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct(), "benchmark_words")
+    item_seeds = saved(_seeds(items).withColumnRenamed("place", "item_place"), "benchmark_seeds")
+    texts = docs.where("text IS NOT NULL")
+    hits = _seeds(texts.select(key, words_of(F.col("text")).alias("words"))).join(item_seeds, "seed")
     hits = saved(hits.select("key", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct(), "seed_hits")
 
-    whole = docs.where("text IS NOT NULL").select(key, "doc_id", "text").join(hits, "key")
-    near = whole.join(items, "item_id")
-    words = words_of(F.col("text"))
-    near = near.select("key", "doc_id", "item_id", "start", "item", words.alias("words"))
-    equal = F.transform(
-        "item",
-        lambda w, i: F.when((F.col("start") + i >= 0) & (F.get("words", F.col("start") + i) == w), 1).otherwise(0),
-    )
-    span = F.least(F.lit(WINDOW), F.size("item"))
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size("item") - span + 1),
-        lambda i: F.aggregate(F.slice("equal", i, span), F.lit(0), lambda a, x: a + x),
-    )
-    judged = near.select("key", "doc_id", "item_id", "start", "item", equal.alias("equal"))
-    judged = judged.where(F.array_max(windows) >= SIMILARITY * span)
-    n_equal = F.aggregate("equal", F.lit(0), lambda a, x: a + x)
-    best = F.max(F.struct(n_equal.alias("n_equal"), (-F.col("start")).alias("back"), F.size("item").alias("n")))
-    return judged.groupBy("key", "doc_id", "item_id").agg(best.alias("best")).select(
+    of_doc = hits.groupBy("key").agg(F.collect_list(F.struct("item_id", "start")).alias("hits"))
+    placed = texts.select(key, "doc_id", "text").join(of_doc, "key").dropDuplicates(["key"])
+    placed = placed.select("key", "doc_id", words_of(F.col("text")).alias("words"), "hits")
+    placed = placed.select("key", "doc_id", "words", F.inline("hits"))
+    items = items.withColumnRenamed("words", "item")
+    agreement = _agreement(F.col("item"), F.col("words"), F.col("start")).alias("found")
+    judged = placed.join(items, "item_id").select("key", "doc_id", "item_id", "start", F.size("item").alias("n"), agreement)
+    judged = judged.where(F.col("found.best") >= SIMILARITY * F.least(F.lit(WINDOW), F.col("n")))
+    best = F.max(F.struct("found.n_equal", (-F.col("start")).alias("back"), "n")).alias("best")
+    return judged.groupBy("key", "doc_id", "item_id").agg(best).select(
         "key",
         "doc_id",
         "item_id",
