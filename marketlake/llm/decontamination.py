@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.scratch import row_key, saved
+from marketlake.llm.scratch import broadcast_if_small, row_key, saved
 
 # Word positions that a seed reads; it ignores those between. Wherever a fifth of an item's
 # words is replaced, at least one of these masks fits somewhere between the replaced ones,
@@ -70,18 +70,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     five words match nothing; items of five to seven words are sure to be found only if
     no word is replaced. Repeated document rows count once.
 
-    The benchmark's words and seeds are written first, so Spark knows their size and
-    broadcasts them only while they are small.
+    Seeds of the benchmark and the documents with hits are counted before their joins
+    and only broadcast up to a million rows; beyond that, both sides are shuffled.
     """
     key = row_key(F.col("doc_id"), F.col("text")).alias("key")
     items = saved(benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct(), "benchmark_words")
     item_seeds = saved(_seeds(items).withColumnRenamed("place", "item_place"), "benchmark_seeds")
     texts = docs.where("text IS NOT NULL")
-    hits = _seeds(texts.select(key, words_of(F.col("text")).alias("words"))).join(item_seeds, "seed")
+    hits = _seeds(texts.select(key, words_of(F.col("text")).alias("words"))).join(broadcast_if_small(item_seeds), "seed")
     hits = saved(hits.select("key", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct(), "seed_hits")
 
-    of_doc = hits.groupBy("key").agg(F.collect_list(F.struct("item_id", "start")).alias("hits"))
-    placed = texts.select(key, "doc_id", "text").join(of_doc, "key").dropDuplicates(["key"])
+    of_doc = saved(hits.groupBy("key").agg(F.collect_list(F.struct("item_id", "start")).alias("hits")), "document_hits")
+    placed = texts.select(key, "doc_id", "text").join(broadcast_if_small(of_doc), "key")
     placed = placed.select("key", "doc_id", words_of(F.col("text")).alias("words"), "hits")
     placed = placed.select("key", "doc_id", "words", F.inline("hits"))
     items = items.withColumnRenamed("words", "item")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.sources.snapshots import Workspace
 
+BROADCAST_ROWS = 1_000_000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new shared folder and return it read back.
@@ -17,6 +19,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return Workspace.create(df.sparkSession, "llm").overwrite(name, df)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for a broadcast join if it has at most a million; else Spark shuffles it."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def row_key(*columns: Column) -> Column:
     """A 64-bit key of a row's id and text; only rows equal in both share it.
 
