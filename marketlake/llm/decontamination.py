@@ -103,4 +103,4 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage, in their own columns."""
     found = saved(contaminated(docs, benchmark).select("key").distinct(), "contaminated_rows")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return rows.join(found, row_key(F.col("doc.doc_id"), F.col("doc.text")) == F.col("key"), "left_anti").select("doc.*")
+    return rows.join(broadcast_if_small(found), row_key(F.col("doc.doc_id"), F.col("doc.text")) == F.col("key"), "left_anti").select("doc.*")

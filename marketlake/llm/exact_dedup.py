@@ -28,7 +28,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     each level, so a text of any length needs few levels. A node is done when it
     holds one text or its texts have ended; only the others move on. Texts are
     compared byte by byte, never by digest. Nodes are counted with a combinable
-    aggregate and joined back, so a node of any size is spread over tasks.
+    aggregate and joined back, so a node of any size is spread over tasks. The joins
+    always shuffle, as nodes carry parts of texts and are too wide to broadcast.
 
     Returns one row per input row: the id column, ``keep_id`` (largest id of the
     group), ``group_size``, ``kept`` and ``text_sha256`` of the lower-cased text.
@@ -55,7 +56,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         digest = F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256")
         finished = (
             active.select("id", "node", digit, ended, digest)
-            .join(shared, keys, "left")
+            .join(shared.hint("merge"), keys, "left")
             .where(F.col("ended") | F.col("next").isNull())
             .select(
                 "id",
@@ -71,7 +72,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         active = saved(
             active.where(~ended)
             .select("id", "text", "node", digit)
-            .join(open_nodes, ["node", "digit"])
+            .join(open_nodes.hint("merge"), ["node", "digit"])
             .select("id", "text", F.col("next").alias("node")),
             f"radix_texts_{start}",
         )
