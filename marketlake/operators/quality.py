@@ -15,13 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.sources.snapshots import Workspace
+
 
 def rank_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Add ``_rank``: 0-based position of each row in ascending ``value`` order within ``group``."""
+    """Add ``_rank``: 0-based position of each row in ascending ``value`` order within ``group``.
+
+    The sorted rows are written once, so their indexes and the partition sizes agree.
+    """
     d = df.select(group, value, F.monotonically_increasing_id().alias("_tb"))
     ordered = d.repartitionByRange(F.col(group), F.col(value), F.col("_tb")).sortWithinPartitions(group, value, "_tb")
     ordered = ordered.withColumn("_p", F.spark_partition_id())
     ordered = ordered.withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_p").cast("long"), 33))
+    ordered = Workspace.create(df.sparkSession, "ranks").overwrite("rows", ordered)
     stats = ordered.groupBy("_p", group).agg(F.count("*").alias("_n"), F.min("_idx").alias("_first"))
     w = Window.partitionBy(group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_p", group, "_off", "_first")

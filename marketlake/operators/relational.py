@@ -15,6 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.sources.snapshots import Workspace
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -105,13 +107,16 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "_pos") -> D
 
     Rows are range partitioned by ``order`` and sorted within partitions; a row's
     position is its index in its partition plus the sizes of all earlier
-    partitions (one small aggregate with a row per partition).
+    partitions (one small aggregate with a row per partition). The rows are written
+    with partition and index first, as a second range partitioning need not cut
+    at the same places.
     """
     ordered = df.repartitionByRange(*[F.col(o) for o in order]).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_part", F.spark_partition_id())
     ordered = ordered.withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
     )
+    ordered = Workspace.create(df.sparkSession, "positions").overwrite("rows", ordered)
     sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

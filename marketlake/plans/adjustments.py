@@ -71,7 +71,11 @@ def empty_adjustment_log(spark) -> DataFrame:
 
 
 def adjustment_boundaries(first_listing: DataFrame, terms: DataFrame) -> DataFrame:
-    """Distinct ``(sec_code, boundary, ratio)``: the first listing with ratio 1 and each ex-date."""
+    """One row per ``(sec_code, boundary)``: the first listing with ratio 1 and each ex-date.
+
+    Ratios that fall on the same day are multiplied, so an action on the first
+    listing day makes no second period.
+    """
     listing = first_listing.select(
         "sec_code", F.col("first_listed").alias("boundary"), dec("1.0000000000").cast(RATIO).alias("ratio")
     )
@@ -80,7 +84,9 @@ def adjustment_boundaries(first_listing: DataFrame, terms: DataFrame) -> DataFra
         F.col("rights_date").alias("boundary"),
         F.coalesce(F.col("ratio"), dec("1.0000000000")).cast(RATIO).alias("ratio"),
     )
-    return listing.unionByName(actions).distinct()
+    one = F.lit(Decimal(1)).cast(_ACC)
+    product = F.aggregate(F.collect_list("ratio"), one, lambda acc, x: (acc * x).cast(_ACC))
+    return listing.unionByName(actions).distinct().groupBy("sec_code", "boundary").agg(product.cast(RATIO).alias("ratio"))
 
 
 def adjustment_periods(boundaries: DataFrame) -> DataFrame:

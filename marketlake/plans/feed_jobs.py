@@ -62,15 +62,12 @@ def profile_price_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_symbol_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the symbol table's rules per batch; an empty feed or batch is an error."""
+    """Violations of the symbol table's rules per batch; an empty feed is an error."""
     m = MarketData(spark, data_dir)
     feed = m.symbol_feed
     dates = W.load_dates(feed)
     if not dates:
         raise ValueError("symbol_feed has no batches")
-    sizes = feed.groupBy("fk_date").count().where(F.col("count") == 0)
-    if sizes.limit(1).count():
-        raise ValueError("symbol_feed has an empty batch")
     return constraint_violations(
         feed, "fk_date", "code", SYMBOL_LENGTHS, parent=m.securities, fk=("companyId", "company_id")
     )

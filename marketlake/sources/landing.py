@@ -15,7 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# What the reader puts for a quoted empty value, to tell it from a missing one, which is not quoted.
+EMPTY_TEXT = "\x00empty\x00"
 
 
 def _jvm_digits_text(c: Column) -> Column:
@@ -163,5 +173,5 @@ def read_raw_csv(spark: SparkSession, folders: Iterable[str], columns: list[str]
     if missing:
         raise ValueError(f"landed batch {folders[0]} lacks columns {missing}")
     schema = StructType([StructField(c, StringType()) for c in header])
-    raw = reader.schema(schema).option("enforceSchema", "false").csv(folders)
-    return raw.select(*columns)
+    raw = reader.schema(schema).option("enforceSchema", "false").option("emptyValue", EMPTY_TEXT).csv(folders)
+    return raw.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) for c in columns])

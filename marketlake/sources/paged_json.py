@@ -141,7 +141,9 @@ class PagedJsonReader(DataSourceReader):
         total = self.total
         if total is None:
             first = fetch_page(self.url, 1, self.timeout, self.retries)
-            total = int(first.get("totalPages", 1))
+            if first.get("totalPages") is None:
+                raise PageError("page 1: without totalPages")
+            total = int(first["totalPages"])
         step = max(1, self.pages_per_partition)
         return [PageRange(p, min(p + step - 1, total)) for p in range(1, total + 1, step)]
 
@@ -200,18 +202,20 @@ def flatten_json_pages(pages: DataFrame, record_schema: StructType, page_col: st
         F.max(F.when(F.col("page") == 1, F.col("e.totalPages"))).alias("total"),
         F.count("*").alias("present"),
         F.countDistinct("page").alias("distinct_pages"),
-        F.sort_array(F.collect_set(F.when(bad, F.col("page")))).alias("bad"),
+        F.min(F.when(bad, F.col("page"))).alias("bad"),
         F.min("page").alias("min_page"),
         F.max("page").alias("max_page"),
     ).first()
-    if check["bad"]:
-        raise PageError(f"page {check['bad'][0]}: 'data' is empty or not an array")
+    if check["bad"] is not None:
+        raise PageError(f"page {check['bad']}: 'data' is empty or not an array")
     total = check["total"]
     if total is None:
         raise PageError("page 1: missing or without totalPages")
     if check["distinct_pages"] != total or check["min_page"] != 1 or check["max_page"] != total:
-        present = {r[0] for r in parsed.select("page").distinct().collect()} if check["distinct_pages"] <= 10000 else set()
-        missing = next((p for p in range(1, total + 1) if p not in present), None)
+        wanted = pages.sparkSession.range(1, total + 1).select(F.col("id").cast("int").alias("page"))
+        missing = wanted.join(parsed.select("page"), "page", "left_anti").agg(F.min("page")).first()[0]
+        if missing is None:
+            raise PageError(f"page {check['max_page']}: beyond totalPages ({total})")
         raise PageError(f"page {missing}: missing (totalPages is {total})")
     return parsed.select(F.inline(F.col("e.data")))
 

@@ -62,6 +62,20 @@ def list_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(versions)
 
 
+def committed_batches(spark: SparkSession, table_path: str, before: int | None = None) -> list[str]:
+    """Folders ``batch=<n>`` whose write has finished, ascending; only those below ``before`` if given."""
+    fs, p = _hadoop_path(spark, table_path)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        number = status.getPath().getName().removeprefix("batch=")
+        if number.isdigit() and (before is None or int(number) < before):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(number))
+    return [f"{table_path}/batch={n}" for n in sorted(found)]
+
+
 @dataclass
 class Workspace:
     """Folder holding the tables that one job run publishes."""

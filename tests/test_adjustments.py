@@ -48,3 +48,17 @@ def test_rerun_is_idempotent(spark):
     once = A.back_adjust_daily(_bars(spark), _factors(spark), run)
     twice = A.back_adjust_daily(once, _factors(spark), run)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_action_on_first_listing_day_makes_one_period(spark):
+    from datetime import date
+
+    from marketlake.plans.adjustments import adjustment_factors
+
+    # rows made up for the test: the first action falls on the listing day, the first of a month
+    first = spark.createDataFrame([("A", date(2024, 1, 1))], "sec_code string, first_listed date")
+    terms = spark.createDataFrame(
+        [("A", date(2024, 1, 1), "0.8"), ("A", date(2024, 2, 1), "0.5")], "sec_code string, rights_date date, ratio string"
+    ).selectExpr("sec_code", "rights_date", "CAST(ratio AS decimal(18,10)) AS ratio")
+    rows = [(r.period_start, r.period_end, float(r.factor)) for r in adjustment_factors(first, terms).collect()]
+    assert rows == [(date(2024, 1, 1), date(2024, 2, 1), 0.5)]

@@ -42,3 +42,11 @@ def test_double_text_over_all_magnitudes(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r["v"] for r in as_text(df).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_round_trip_keeps_padding_empty_text_and_line_breaks(spark, tmp_path):
+    # texts made up for the test
+    texts = ["A ", " A", "", None, "a\nb", 'q"q', "\t", "a\r\nb", " ", '"', "x,y "]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "i string, t string")
+    back = read_raw_csv(spark, [land_raw_csv(df, str(tmp_path), "feed", "20240101")], ["i", "t"])
+    assert {r.i: r.t for r in back.collect()} == {str(i): t for i, t in enumerate(texts)}

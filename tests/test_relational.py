@@ -81,3 +81,9 @@ def test_duplicate_keys_drop_exactly_one_first_row_per_key(spark):
         (None, 1, "2024-01-01", 1.0),
     ] + [("hot", 7, "2024-01-01", float(i % 3)) for i in range(300) if i != 2]
     assert got == sorted(want, key=str)
+
+
+def test_positions_of_wide_rows_in_many_partitions(spark):
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("x"), F.repeat(F.lit("w"), 200).alias("wide"))
+    out = with_positions(df.repartition(40), ["x"]).agg(F.count_distinct("_pos"), F.min("_pos"), F.max("_pos")).first()
+    assert tuple(out) == (1_000_000, 0, 999_999)
