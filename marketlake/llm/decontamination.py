@@ -60,7 +60,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Seeds of both sides are joined; each hit fixes how item and document lie against each
     other. There, the document counts as holding the item if among some 13 consecutive
     words of the item (all, if it has fewer) 80% or more are equal. A passage with an
-    inserted word has hits of its own on either side of it.
+    inserted word is found by either side of it that has 11 words or more.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
     are ignored. Returns one row per document row and item, for the best place:

@@ -161,7 +161,7 @@ def shard_rows(docs: DataFrame, n_shards: int) -> DataFrame:
     counts as empty. Repeated rows get slots of their own.
     """
     narrow = saved(
-        points(docs).select(
+        points(docs.select("doc_id", "text", "lang")).select(
             "doc_id",
             "size",
             F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
