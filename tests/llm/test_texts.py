@@ -75,6 +75,21 @@ def test_bit_packing(bits):
         assert (packing.unpack(packed, bits, start, count) == ids[start : start + count]).all()
 
 
+def test_remembered_words():
+    from tokenizers import Tokenizer
+
+    file = tokenizer("word_bpe_49k.json")
+    model = Tokenizer.from_file(file)
+    # words made up for the test: marks, contractions, control strings, and long ones in both cases
+    texts = ["", "Word, word &&& Naïve... don't DON'T' it's' ΣΑΣ. e\u0301, É≠\u0338 x_y- 12,3", "<|endoftext|>. <|endoftext |> endoftext|>"]
+    texts += [f"{'Y' * 50} {'y' * 50} {'Y' * 50}.,", "word\u0085, WORD\u3000!"]
+    with open(file, encoding="utf-8") as definition:
+        encoder = packing.WordEncoder(definition.read())
+    for _ in range(2):
+        assert [i.tolist() for i in encoder.encode(texts)] == [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
+    assert max(map(len, encoder.known)) <= packing.CACHED_WORD_CHARS
+
+
 def test_packed_ids(spark, docs, no_docs, rows):
     from tokenizers import Tokenizer
 
