@@ -17,6 +17,7 @@ NODE_WORDS = 10
 CACHED_WORDS = 500_000
 CHUNK_WORDS = 500_000
 CROWDED_ROWS = 100_000
+LATER, EARLIER, ALONE = 0, 1, 2
 
 
 class WordHashes(dict):
@@ -65,13 +66,13 @@ def _path_pieces(keys: np.ndarray, texts: list[bytes], hashes: WordHashes, windo
     inside = np.flatnonzero(doc[: len(flat) - window + 1] == doc[window - 1 :])
     if not len(inside):
         return None
-    marks = (run_hashes(flat, window)[inside] >> np.uint64(32)).astype(np.uint32)
+    marks = run_hashes(flat, window)[inside]
     short = min(NODE_WORDS, window)
     node = run_minima(run_hashes(flat, short), window - short + 1)[inside]
     doc, at = doc[inside], at[inside]
     first = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (doc[1:] != doc[:-1])])
     edges = pa.Array.from_buffers(
-        pa.binary(), len(first), [None, pa.py_buffer((np.r_[first, len(at)] * 4).astype(np.int32)), pa.py_buffer(marks)]
+        pa.binary(), len(first), [None, pa.py_buffer((np.r_[first, len(at)] * 8).astype(np.int32)), pa.py_buffer(marks)]
     )
     return pa.RecordBatch.from_arrays(
         [pa.array(node[first].view(np.int64)), pa.array(keys[doc[first]]), pa.array(at[first].astype(np.int32)), edges],
@@ -79,24 +80,79 @@ def _path_pieces(keys: np.ndarray, texts: list[bytes], hashes: WordHashes, windo
     )
 
 
-def _repeated(node: np.ndarray, key: np.ndarray, start: np.ndarray, edges: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Of whole nodes: runs of edges that occur more than once, as document key, first window and number of windows."""
-    sizes = np.array([len(e) // 4 for e in edges])
-    marks = np.frombuffer(b"".join(edges), np.uint32)
-    number = np.cumsum(np.r_[0, node[1:] != node[:-1]]).astype(np.uint64)
-    piece = np.repeat(np.arange(len(node)), sizes)
-    edge = (number[piece] << np.uint64(32)) | marks
-    order = np.argsort(edge)
+def _repeated(key: np.ndarray, start: np.ndarray, edges: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Link each edge of whole nodes to the occurrence before it, by key and place.
+
+    Rows come sorted by key and start. Returns runs of edges whose earlier occurrences follow each
+    other too: document key, first window, number of windows, and the earlier key and first window.
+    """
+    sizes = np.array([len(e) // 8 for e in edges])
+    edge = np.frombuffer(b"".join(edges), np.uint64)
+    piece = np.repeat(np.arange(len(sizes)), sizes)
+    at = start[piece] + np.arange(len(edge)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.argsort(edge, kind="stable")
     same = edge[order][1:] == edge[order][:-1]
-    again = np.zeros(len(edge), bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
-    begins = again & np.r_[True, ~again[:-1] | (piece[1:] != piece[:-1])]
-    ends = again & np.r_[~again[1:] | (piece[1:] != piece[:-1]), True]
-    low, high = np.flatnonzero(begins), np.flatnonzero(ends)
-    own = piece[low]
-    offset = low - (np.cumsum(sizes) - sizes)[own]
-    return key[own], start[own] + offset, high - low + 1
+    later, earlier = order[1:][same], order[:-1][same]
+    order = np.argsort(later)
+    later, earlier = later[order], earlier[order]
+    follows = (np.diff(later) == 1) & (np.diff(earlier) == 1) & (np.diff(piece[later]) == 0) & (np.diff(piece[earlier]) == 0)
+    first = np.flatnonzero(np.r_[np.ones(min(len(later), 1), bool), ~follows])
+    n = np.diff(np.r_[first, len(later)])
+    later, earlier = later[first], earlier[first]
+    return key[piece[later]], at[later], n, key[piece[earlier]], at[earlier]
+
+
+def _paths(start: np.ndarray, n: np.ndarray, partner: np.ndarray, partner_start: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join one document's links end to end where both occurrences go on; same columns."""
+    shift = partner_start - start
+    order = np.lexsort((start, shift, partner, side))
+    start, n, partner, partner_start, side, shift = (x[order] for x in (start, n, partner, partner_start, side, shift))
+    goes_on = (start[1:] == start[:-1] + n[:-1]) & (shift[1:] == shift[:-1]) & (partner[1:] == partner[:-1]) & (side[1:] == side[:-1])
+    first = np.flatnonzero(np.r_[True, ~goes_on])
+    return start[first], np.add.reduceat(n, first), partner[first], partner_start[first], side[first]
+
+
+def _confirmed(links: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """Of linked windows, those whose words do occur twice: ``key``, ``start`` and ``n``.
+
+    Both documents of a link join its neighbours into the same path and send the path's words to
+    where they are compared. If they differ, or a window has no link, its own words
+    are counted. Rows that repeat a document send the same path twice, which confirms it.
+    """
+    own = links.groupBy("key").agg(F.collect_set(F.struct("start", "n", "partner", "partner_start", "side")).alias("links"))
+
+    def spoken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.string()]
+        names = ["later", "later_start", "earlier", "earlier_start", "key", "start", "n", "words"]
+        for batch in batches:
+            out: list[list] = [[] for _ in names]
+            for key, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                words = text.as_py().encode().split()
+                paths = _paths(*(found.values.field(i).to_numpy().astype(np.int64) for i in range(5)))
+                for start, n, partner, partner_start, side in zip(*(x.tolist() for x in paths), strict=True):
+                    ends = (key, start), (partner, partner_start)
+                    later, earlier = ends[::-1] if side == EARLIER else ends
+                    row = (*later, *earlier, key, start, n, b" ".join(words[start : start + n + window - 1]))
+                    for column, value in zip(out, row, strict=True):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names)
+
+    path = ["later", "later_start", "earlier", "earlier_start"]
+    sent = docs.join(own, "key").select("key", "text", "links")
+    sent = sent.mapInArrow(spoken, "later long, later_start int, earlier long, earlier_start int, key long, start int, n int, words string")
+    met = sent.groupBy(*path).agg(F.collect_list(F.struct("key", "start", "n", "words")).alias("ends"))
+    equal = (F.size("ends") > 1) & (F.size(F.array_distinct("ends.words")) == 1)
+    bare = F.transform("ends", lambda e: e.withField("words", F.lit(None).cast("string")))
+    met = saved(met.select(equal.alias("equal"), F.when(equal, bare).otherwise(F.col("ends")).alias("ends")), "compared_paths")
+    sure = met.where("equal").select(F.inline("ends")).select("key", "start", "n")
+
+    doubtful = met.where("NOT equal").select(F.inline("ends")).withColumn("words", F.split("words", " "))
+    doubtful = doubtful.select("key", "start", "words", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("offset"))
+    place = F.struct("key", (F.col("start") + F.col("offset")).alias("start")).alias("place")
+    doubtful = doubtful.select(place, F.array_join(F.slice("words", F.col("offset") + 1, window), " ").alias("words"))
+    single = doubtful.groupBy("words").agg(F.min("place").alias("place"), F.max("place").alias("last")).where("place = last")
+    counted = doubtful.select("place").join(single.select("place"), "place", "left_anti").select("place.*", F.lit(1).alias("n"))
+    return sure.unionByName(counted)
 
 
 def repeated_windows(docs: DataFrame, key: Column, text: Column, window: int, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
@@ -105,13 +161,15 @@ def repeated_windows(docs: DataFrame, key: Column, text: Column, window: int, cr
     Windows are the edges of a de Bruijn graph over the corpus. Each belongs to the
     node with the smallest hash among its runs of ten words, so equal windows
     meet at one node, and a document's path through the graph shuffles as few long
-    pieces, not as one row per word. At its node a piece keeps the edges that others
-    share. Returns ``key``, ``start`` (first word of the first window) and ``n`` (number of
-    consecutive windows).
+    pieces, not as one row per word. At its node each edge is linked to the occurrence
+    before it with the same 64-bit hash; links that continue each other across nodes are joined
+    into paths, and a path counts only if its words are equal in both places. Returns ``key``,
+    ``start`` (first word of the first window) and ``n`` (number of consecutive windows);
+    windows can be in several rows.
 
     A node with more than ``crowded_rows`` pieces, as a passage common to a large part of
     the corpus has, isn't held in one task: its edges are counted by a combinable
-    aggregate and joined back.
+    aggregate and joined back, and so are the words of those that occur again.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,18 +189,20 @@ def repeated_windows(docs: DataFrame, key: Column, text: Column, window: int, cr
                         hashes.clear()
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "start", "n", "node", "edges"]
+        names = ["key", "start", "n", "partner", "partner_start", "node", "edges"]
 
         def done(part: pa.Table) -> pa.RecordBatch:
             columns = [part.column(i).to_numpy() for i in range(3)]
-            key, start, n = _repeated(*columns, part.column(3).to_pylist())
-            none = pa.nulls(len(key), pa.int64()), pa.nulls(len(key), pa.list_(pa.int32()))
-            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), *none], names)
+            key, start, n, partner, partner_start = _repeated(*columns[1:], part.column(3).to_pylist())
+            places = [pa.array(x.astype(np.int32)) for x in (start, n, partner_start)]
+            none = pa.nulls(len(key), pa.int64()), pa.nulls(len(key), pa.list_(pa.int64()))
+            return pa.RecordBatch.from_arrays([pa.array(key), *places[:2], pa.array(partner), places[2], *none], names)
 
         def passed_on(part: pa.Table) -> Iterator[pa.RecordBatch]:
             for b in part.to_batches():
-                marks = pa.array([np.frombuffer(e, np.int32) for e in b.column(3).to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([b.column(1), b.column(2), pa.nulls(len(b), pa.int32()), b.column(0), marks], names)
+                marks = pa.array([np.frombuffer(e, np.int64) for e in b.column(3).to_pylist()], pa.list_(pa.int64()))
+                none = pa.nulls(len(b), pa.int32()), pa.nulls(len(b), pa.int64()), pa.nulls(len(b), pa.int32())
+                yield pa.RecordBatch.from_arrays([b.column(1), b.column(2), *none, b.column(0), marks], names)
 
         waiting: pa.Table | None = None
         crowded = None
@@ -170,14 +230,19 @@ def repeated_windows(docs: DataFrame, key: Column, text: Column, window: int, cr
         if waiting is not None and len(waiting):
             yield done(waiting)
 
-    cut = docs.select(key.alias("key"), text.alias("text")).where("text IS NOT NULL")
-    cut = cut.mapInArrow(pieces, "node long, key long, start int, edges binary")
-    met = cut.repartition("node").sortWithinPartitions("node").mapInArrow(shared, "key long, start int, n int, node long, edges array<int>")
-    met = saved(met, "repeated_edges")
+    texts = docs.select(key.alias("key"), text.alias("text")).where("text IS NOT NULL")
+    cut = texts.mapInArrow(pieces, "node long, key long, start int, edges binary")
+    schema = "key long, start int, n int, partner long, partner_start int, node long, edges array<long>"
+    met = saved(cut.repartition("node").sortWithinPartitions("node", "key", "start").mapInArrow(shared, schema), "repeated_edges")
     spread = met.where("node IS NOT NULL").select("node", "key", "start", F.posexplode("edges").alias("offset", "edge"))
     often = spread.groupBy("node", "edge").agg(F.count("*").alias("times")).where("times > 1")
-    rest = spread.join(often, ["node", "edge"]).select("key", (F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n"))
-    return met.where("node IS NULL").select("key", "start", "n").unionByName(rest)
+    place = F.col("start") + F.col("offset")
+    again = spread.join(often, ["node", "edge"]).select("key", place.alias("start"), F.lit(1).alias("n"))
+    alone = again.select("*", F.col("key").alias("partner"), F.col("start").alias("partner_start"), F.lit(ALONE).alias("side"))
+    here = F.struct("key", "start", "n", "partner", "partner_start", F.lit(LATER).alias("side"))
+    there = F.struct(F.col("partner").alias("key"), F.col("partner_start").alias("start"), "n", F.col("key").alias("partner"), F.col("start").alias("partner_start"), F.lit(EARLIER).alias("side"))
+    links = met.where("node IS NULL").select(F.inline(F.array(here, there)))
+    return _confirmed(links.unionByName(alone), texts, window)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

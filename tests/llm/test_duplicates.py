@@ -100,3 +100,22 @@ def test_crowded_nodes_find_the_same_windows(docs):
         return {(r.key, r.start + i) for r in found.collect() for i in range(r.n)}
 
     assert starts(2) == starts(100_000)
+
+
+def test_windows_with_equal_hashes_but_other_words_stay(spark):
+    # words made up for the test so that both sequences have the same 64-bit hash and meet at one node
+    shared = [f"w{i}" for i in range(31)]
+    one, other = (" ".join([*shared, *end.split()]) for end in ("x411 x44 x1786 x781", "x417 x2064 x1246 x846"))
+
+    def removed(texts, crowded_rows):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = repeated_windows(table, F.col("doc_id"), F.col("text"), 35, crowded_rows)
+        return {(r.key, r.start + i) for r in found.collect() for i in range(r.n)}
+
+    for crowded_rows in (1, 100_000):
+        assert removed([one, other], crowded_rows) == set()
+        assert removed([one, other, one], crowded_rows) == {(0, 0), (2, 0)}
+        assert removed([one, one, other], crowded_rows) == {(0, 0), (1, 0)}
+        assert removed([one, other, one, other], crowded_rows) == {(i, 0) for i in range(4)}
+    table = spark.createDataFrame([(1, one), (2, other)], "doc_id long, text string")
+    assert {r.n_removed for r in remove_repeats(table).collect()} == {0}
