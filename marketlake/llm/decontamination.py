@@ -68,28 +68,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     which the item begins, from 0; negative if its beginning is missing), ``n_equal``
     words and ``similarity`` over the whole item. Null texts and items of fewer than
     five words match nothing; items of five to seven words are sure to be found only if
-    no word is replaced. Repeated document rows count once.
+    no word is replaced. Repeated document rows count once. Each text without an ``item_id`` is an
+    item of its own.
 
     Seeds of the benchmark and the documents with hits are counted before their joins
     and only broadcast up to a million rows; beyond that, both sides are shuffled.
     """
     key = row_key(F.col("doc_id"), F.col("text")).alias("key")
-    items = saved(benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct(), "benchmark_words")
-    item_seeds = saved(_seeds(items).withColumnRenamed("place", "item_place"), "benchmark_seeds")
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
+    items = saved(items.withColumn("item_key", row_key(F.col("item_id"), F.col("words"))), "benchmark_words")
+    item_seeds = saved(_seeds(items.select("item_key", "words")).withColumnRenamed("place", "item_place"), "benchmark_seeds")
     texts = docs.where("text IS NOT NULL")
     hits = _seeds(texts.select(key, words_of(F.col("text")).alias("words"))).join(broadcast_if_small(item_seeds), "seed")
-    hits = saved(hits.select("key", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct(), "seed_hits")
+    hits = saved(hits.select("key", "item_key", (F.col("place") - F.col("item_place")).alias("start")).distinct(), "seed_hits")
 
-    of_doc = saved(hits.groupBy("key").agg(F.collect_list(F.struct("item_id", "start")).alias("hits")), "document_hits")
+    of_doc = saved(hits.groupBy("key").agg(F.collect_list(F.struct("item_key", "start")).alias("hits")), "document_hits")
     placed = texts.select(key, "doc_id", "text").join(broadcast_if_small(of_doc), "key")
     placed = placed.select("key", "doc_id", words_of(F.col("text")).alias("words"), "hits")
     placed = placed.select("key", "doc_id", "words", F.inline("hits"))
     items = items.withColumnRenamed("words", "item")
     agreement = _agreement(F.col("item"), F.col("words"), F.col("start")).alias("found")
-    judged = placed.join(items, "item_id").select("key", "doc_id", "item_id", "start", F.size("item").alias("n"), agreement)
+    unnamed = F.when(F.col("item_id").isNull(), F.col("item_key")).alias("unnamed")
+    judged = placed.join(items, "item_key").select("key", "doc_id", "item_id", unnamed, "start", F.size("item").alias("n"), agreement)
     judged = judged.where(F.col("found.best") >= SIMILARITY * F.least(F.lit(WINDOW), F.col("n")))
     best = F.max(F.struct("found.n_equal", (-F.col("start")).alias("back"), "n")).alias("best")
-    return judged.groupBy("key", "doc_id", "item_id").agg(best).select(
+    return judged.groupBy("key", "doc_id", "item_id", "unnamed").agg(best).select(
         "key",
         "doc_id",
         "item_id",

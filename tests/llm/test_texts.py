@@ -66,6 +66,15 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_without_an_id(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(12)) for c in "ab")
+    benchmark = spark.createDataFrame([(None, one), (None, other), (1, one)], "item_id int, text string")
+    table = spark.createDataFrame([(1, f"{one} and {other}"), (2, other), (3, "clean " * 12)], "doc_id int, text string")
+    found = Counter((r.doc_id, r.item_id, r.start) for r in decontamination.contaminated(table, benchmark).collect())
+    assert found == {(1, None, 0): 1, (1, None, 13): 1, (1, 1, 0): 1, (2, None, 0): 1}
+    assert [r.doc_id for r in decontamination.without_contaminated(table, benchmark).collect()] == [3]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 32])
 def test_bit_packing(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, np.uint64).astype(np.uint32)
