@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -75,6 +76,21 @@ def test_benchmark_passages_without_an_id(spark):
     assert [r.doc_id for r in decontamination.without_contaminated(table, benchmark).collect()] == [3]
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    # items made up for the test; the documents hold them with a fifth of the words replaced at most
+    items = {n: [f"{n}w{i}" for i in range(n)] for n in range(1, 14)} | {20: list("今天天气很好我们去公园")}
+    benchmark = spark.createDataFrame([(n, ("" if n == 20 else " ").join(w)) for n, w in items.items()], "item_id int, text string")
+    rows, wanted = [], set()
+    for n, words in items.items():
+        for gone in combinations(range(len(words)), len(words) // 5 if len(words) > 4 else 0):
+            text = ["新" if n == 20 and i in gone else "new" if i in gone else w for i, w in enumerate(words)]
+            wanted.add((len(rows), n))
+            rows.append((len(rows), f"before {('' if n == 20 else ' ').join(text)} after"))
+    rows += [(-1, "2w0 2w2 3w0 3w1 4w0 4w1 4w3"), (-2, "今天我们")]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id int, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 32])
 def test_bit_packing(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, np.uint64).astype(np.uint32)
