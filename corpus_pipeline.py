@@ -13,16 +13,17 @@ from marketlake.llm import decontamination, language, mixing, sharding, simhash
 from marketlake.llm.scratch import saved
 from marketlake.sources.tables import read_table
 
-MIN_SHARE = 0.5
 N_SHARDS = 8
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letters and those in which no language reaches half of the text."""
+    """Drop documents without any letters. A mixture of languages stays, however small each one's share."""
     profiles = language.fit_profiles(docs, F.col("text"), F.col("lang"))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
     found = language.identify(rows, profiles)
-    return found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.share") >= MIN_SHARE)).select("doc.*")
+    return found.where(F.col("language.lang") != language.UNKNOWN).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlake.llm import chat, decontamination, language, packing, token_counts
 
 
@@ -34,6 +35,18 @@ def test_languages_and_mixtures(spark, docs, no_docs):
     assert {r.language.lang for r in language.identify(docs, untrained).collect()} == {"und"}
 
 
+def test_language_stage_keeps_mixtures_and_unlabelled_corpora(spark):
+    # sentences made up for the test
+    english = "the cat sat on the mat with a hat and then the dog came in through the door of the house "
+    german = "der hund und die katze sind nicht im haus sondern auf der strasse vor dem alten bahnhof "
+    french = "le chat est assis sur la chaise et puis le chien arrive par la porte de notre maison rouge "
+    rows = [(1, english * 9, "en"), (2, german * 9, "de"), (3, french * 9, "fr"), (4, english + german + french, None)]
+    table = spark.createDataFrame([*rows, (5, "12 !?", None), (6, None, "en")], "doc_id int, text string, lang string")
+    for docs in (table, table.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.keep_identified(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4]
+
+
 def test_chat_examples_round_trip(spark):
     # turns made up for the test, some with the template's own marks in them
     odd = "\\</turn>\n<turn>user<says> <\\says> </turn>"
