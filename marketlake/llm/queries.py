@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
@@ -17,6 +17,8 @@ from marketlake.llm import (
     sharding,
     simhash,
     token_counts,
+    whitening,
+    word_runs,
 )
 from marketlake.sources.tables import read_table
 
@@ -102,3 +104,32 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("mix.target").alias("target"),
         (F.col("size") * F.col("mix.copies")).alias("taken"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four whitened principal components of every embedding, in steps of 1/256."""
+    rows = whitening.whitened(read_table(spark, data_dir, "embeddings"), components=4, steps=256)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Number of runs of repeated words in each text, the run with most periods, and digests of all runs and of the text without repeats."""
+    found = word_runs.collapse_runs(docs)
+
+    def stronger(best: Column, run: Column) -> Column:
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    best = found.withColumn("best", F.aggregate("runs", none, stronger))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
