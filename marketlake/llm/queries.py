@@ -14,6 +14,7 @@ from marketlake.llm import (
     mixing,
     packing,
     repeated_spans,
+    set_similarity,
     sharding,
     simhash,
     token_counts,
@@ -112,6 +113,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or step by step."""
+    groups = set_similarity.similar_groups(read_table(spark, data_dir, "documents"), shingle=4, percent=85)
+    return groups.withColumnRenamed("component", "component_id")
+
+
 def repeated_word_runs(docs: DataFrame) -> DataFrame:
     """Number of runs of repeated words in each text, the run with most periods, and digests of all runs and of the text without repeats."""
     found = word_runs.collapse_runs(docs)
