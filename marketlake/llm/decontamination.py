@@ -20,6 +20,7 @@ MASKS = {
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese letters, with the marks on them.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*)"
 WINDOW = 13
+LEAST_WORDS = 8  # items with fewer words also occur by chance, so they don't make a longer text unfit
 SIMILARITY = 0.8
 
 
@@ -68,7 +69,7 @@ def _agreement(item: Column, words: Column, start: Column) -> Column:
     return F.aggregate(pairs, F.struct(none.alias("last"), none.alias("best"), none.alias("n_equal")), add)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with some words replaced or none.
 
     Seeds of both sides are joined; each hit fixes how item and document lie against each
@@ -82,7 +83,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     which the item begins, from 0; negative if its beginning is missing), ``n_equal``
     words and ``similarity`` over the whole item. Texts without words
     match nothing. Items of fewer than five words must be there as they are. Repeated document rows count once. Each text without an ``item_id`` is an
-    item of its own.
+    item of its own. Items of fewer than ``least_words`` words count only where they are the whole text.
 
     Seeds of the benchmark and the documents with hits are counted before their joins
     and only broadcast up to a million rows; beyond that, both sides are shuffled.
@@ -104,13 +105,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def passage(hit: Column) -> Column:
         words = F.slice("words", F.greatest(hit["start"], F.lit(0)) + 1, hit["n"] + F.least(hit["start"], F.lit(0)))
-        return F.struct(hit["item_key"].alias("item_key"), hit["start"].alias("start"), words.alias("passage"))
+        whole = (F.size("words") == hit["n"]).alias("whole")
+        return F.struct(hit["item_key"].alias("item_key"), hit["start"].alias("start"), words.alias("passage"), whole)
 
     placed = placed.select("key", "doc_id", F.inline(F.transform("hits", passage)))
     items = items.withColumnRenamed("words", "item")
     agreement = _agreement(F.col("item"), F.col("passage"), F.least(F.col("start"), F.lit(0))).alias("found")
     unnamed = F.when(F.col("item_id").isNull(), F.col("item_key")).alias("unnamed")
-    judged = placed.join(items, "item_key").select("key", "doc_id", "item_id", unnamed, "start", F.size("item").alias("n"), agreement)
+    judged = placed.join(items, "item_key").select("key", "doc_id", "item_id", unnamed, "start", F.size("item").alias("n"), "whole", agreement)
+    judged = judged.where((F.col("n") >= least_words) | F.col("whole"))
     judged = judged.where(F.col("found.best") >= SIMILARITY * F.least(F.lit(WINDOW), F.col("n")))
     best = F.max(F.struct("found.n_equal", (-F.col("start")).alias("back"), "n")).alias("best")
     return judged.groupBy("key", "doc_id", "item_id", "unnamed").agg(best).select(
@@ -124,7 +127,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage, in their own columns."""
-    found = saved(contaminated(docs, benchmark).select("key").distinct(), "contaminated_rows")
+    """``docs`` without the rows that hold a benchmark passage, in their own columns.
+
+    A document stays if all it holds is an item of fewer than eight words within a longer text.
+    """
+    found = saved(contaminated(docs, benchmark, LEAST_WORDS).select("key").distinct(), "contaminated_rows")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     return rows.join(broadcast_if_small(found), row_key(F.col("doc.doc_id"), F.col("doc.text")) == F.col("key"), "left_anti").select("doc.*")

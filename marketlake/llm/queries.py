@@ -91,7 +91,7 @@ def repeated_spans_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the item and the place."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    return decontamination.contaminated(docs, benchmark).drop("key")
+    return decontamination.contaminated(docs, benchmark, decontamination.LEAST_WORDS).drop("key")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,14 @@ def test_short_and_unspaced_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == wanted
 
 
+def test_short_benchmark_items_leave_longer_texts(spark):
+    # items and documents made up for the test
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "A"), (3, "seven words are not enough for this")], "item_id int, text string")
+    texts = ["Yes, we went home by train today", "a quite unrelated text", "Yes!", "so seven words are not enough for this one", "seven words are not enough for this"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert sorted(r.doc_id for r in decontamination.without_contaminated(table, benchmark).collect()) == [0, 1, 3]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 32])
 def test_bit_packing(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, np.uint64).astype(np.uint32)
