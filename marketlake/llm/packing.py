@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from marketlake.llm.scratch import saved
 
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+ENCODED_WORDS = 2_000
 CACHED_WORD_CHARS = 40
 BLOCK_SCHEMA = "shard int, block int, first long, bits int, doc_ids array<long>, sizes array<long>, packed binary"
 
@@ -54,8 +55,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [GAPS.sub(" ", t).split(" ") for t in texts]
         new = list({w for words in split for w in set(words) if w not in self.known})
-        coded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, coded, strict=True))
+        for begin in range(0, len(new), ENCODED_WORDS):
+            some = new[begin : begin + ENCODED_WORDS]
+            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(some, coded, strict=True))
         ids = [np.frombuffer(b"".join([self.known[w] for w in words]), np.uint32) for words in split]
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
