@@ -8,8 +8,9 @@ shrink silently through chained operations.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,7 +18,6 @@ from pyspark.sql.types import DecimalType
 PRICE = DecimalType(20, 4)
 RATIO = DecimalType(15, 10)
 FACTOR = DecimalType(22, 16)
-WIDE = DecimalType(38, 20)
 
 
 def dec(value) -> Column:
@@ -25,14 +25,6 @@ def dec(value) -> Column:
     return F.lit(Decimal(str(value)))
 
 
-def as_price(c: Column) -> Column:
-    return c.cast(PRICE)
-
-
-def as_ratio(c: Column) -> Column:
-    return c.cast(RATIO)
-
-
 def round_to_tick(x: Column, tick: Column) -> Column:
     """Half-up rounding to a multiple of ``tick``."""
     return (F.round(x / tick, 0) * tick).cast(PRICE)
@@ -58,3 +50,25 @@ def ceil_to_scale(x: Column, scale: int) -> Column:
 def ratio_numerator(text: Column) -> Column:
     """The number before ``:`` in an exercise ratio such as ``4:1`` or ``3.6:1``."""
     return F.trim(F.substring_index(text, ":", 1)).try_cast("decimal(15,10)")
+
+
+def exact_product(ratios: Column) -> Column:
+    """Product of an array of decimals, rounded half up to 16 places once; 1 for an empty array.
+
+    Spark's decimals end at 38 digits, which four ratios of ten places exceed. So the few
+    ratios of a security are multiplied in Python, which keeps all digits.
+    """
+
+    @F.arrow_udf(FACTOR)
+    def product(column: pa.Array) -> pa.Array:
+        found = []
+        with localcontext() as context:
+            for values in column.to_pylist():
+                context.prec = 40 * (len(values) + 1)
+                total = Decimal(1)
+                for value in values:
+                    total *= value
+                found.append(total.quantize(Decimal(1).scaleb(-FACTOR.scale), ROUND_HALF_UP))
+        return pa.array(found, pa.decimal128(FACTOR.precision, FACTOR.scale))
+
+    return product(ratios)

@@ -136,6 +136,19 @@ def detect_changes(current: DataFrame, batch: DataFrame, keys: Sequence[str], tr
     return out.drop("_has", "_diffs", *[f"_cur_{c}" for c in tracked])
 
 
+def changed_keys(current: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Keys of the batch that no current version has, or whose tracked values differ.
+
+    Both sides are reduced to their keys and a 128-bit digest of the tracked values before they are
+    joined, so wide rows that haven't changed are never shuffled.
+    """
+    values = [*tracked, *[F.col(c).isNull() for c in tracked]]  # a hash skips nulls
+    digest = F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values))
+    standing = current.select(*keys, digest.alias("_standing"))
+    arrived = batch.select(*keys, digest.alias("_arrived"))
+    return arrived.join(standing, list(keys), "left").where(~F.col("_arrived").eqNullSafe(F.col("_standing"))).select(*keys)
+
+
 def quarantine_batch(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split a deduplicated batch into clean rows and rows to quarantine.
 

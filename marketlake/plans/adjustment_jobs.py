@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.prices import FACTOR, exact_product
 from marketlake.plans import adjustments as A
 from marketlake.plans import pricing as P
 from marketlake.plans.context import RunDay
@@ -13,6 +17,10 @@ from marketlake.sources.snapshots import Workspace, ensure_checkpoint_dir
 from marketlake.sources.tables import MarketData
 
 
+# Day up to which the bundled incremental job finds the price history already adjusted.
+STANDING_DAY = date(2024, 11, 29)
+
+
 class Adjustments:
     """Shared frames of one adjustment run."""
 
@@ -71,10 +79,10 @@ def back_adjust_ticks_job(spark: SparkSession, data_dir: str, day=None) -> DataF
     return out.select("trade_id", "sec_code", "trading_date", "match_price", "ad_match_price")
 
 
-def estimate_adjustments_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+def estimate_adjustments_job(spark: SparkSession, data_dir: str, day=None, workspace: Workspace | None = None) -> DataFrame:
     """Estimated log rows for actions going ex on the next working day, published to the log."""
     a = Adjustments(spark, data_dir, day)
-    ws = Workspace.create(spark, "estimate_adjustments")
+    ws = workspace or Workspace.create(spark, "estimate_adjustments")
     log = ws.publish("adjustment_log", a.estimated_log())
     return log.select(
         "sec_code",
@@ -103,10 +111,14 @@ def finalize_adjustments_job(spark: SparkSession, data_dir: str, day=None) -> Da
     )
 
 
-def adjustment_drift_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """Work list for the next working day: estimated minus final ratio per log row."""
+def adjustment_drift_job(spark: SparkSession, data_dir: str, day=None, workspace: Workspace | None = None) -> DataFrame:
+    """Work list for the next working day: estimated minus final ratio per log row.
+
+    Estimates are those that an earlier run published to the log of ``workspace``, from the prices of
+    that time; the final ratios come from the present prices. Without an earlier log both are the same.
+    """
     a = Adjustments(spark, data_dir, day)
-    return A.adjustment_drift(a.finalized_log(), a.run)
+    return A.adjustment_drift(a.finalized_log(workspace and workspace.latest("adjustment_log")), a.run)
 
 
 def adjust_history_job(spark: SparkSession, data_dir: str, day=None, workspace: Workspace | None = None) -> DataFrame:
@@ -160,3 +172,86 @@ def adjust_history_job(spark: SparkSession, data_dir: str, day=None, workspace:
         F.coalesce(F.col("tick_rows"), F.lit(0)).cast("bigint").alias("tick_rows"),
         "latest_factor",
     )
+
+
+ADJUSTED_TABLES = {"daily_bars": "trans_date", "ticks": "trading_date"}
+
+
+def _write_adjusted(a: Adjustments, ws: Workspace, audit: RunAudit, factors: DataFrame, codes: Sequence[str] | None) -> None:
+    """Adjusted bars and then ticks, in one folder per security; with ``codes``, only their folders are replaced."""
+    adjusted = {
+        "daily_bars": lambda rows: A.back_adjust_daily(rows, factors, a.run),
+        "ticks": lambda rows: A.back_adjust_ticks(rows, factors),
+    }
+    for name, adjust in adjusted.items():
+        rows = a.m.table(name)
+        out = adjust(rows if codes is None else rows.where(F.col("sec_code").isin(list(codes)))).hint("rebalance", "sec_code")
+        write_step(audit, f"back_adjust {name}", out, lambda df, name=name: ws.replace_partitions(name, df, "sec_code"))
+
+
+def read_adjusted(a: Adjustments, ws: Workspace, name: str) -> DataFrame:
+    """A standing table of adjusted prices, with the columns of its raw table."""
+    raw = a.m.table(name)
+    return a.spark.read.schema(raw.schema).parquet(ws.path(name)).select(*raw.columns)
+
+
+def adjust_changed_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    day=None,
+    codes: Sequence[str] | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Bring standing adjusted prices up to date for securities whose corporate actions have changed.
+
+    The workspace keeps the terms of all actions that its prices are adjusted for. Securities whose terms up to the next working
+    day differ from them are adjusted anew from their raw prices; the files of all others stay as they are, and a second run
+    finds nothing to do. An empty workspace gets the prices of every security. ``codes`` limits the run to some securities; the others stay due. Without a ``workspace``,
+    one adjusted up to 2024-11-29 is built first.
+
+    Returns, per rewritten security with at least one period, the number and the product of its added ratios
+    and the daily and intraday rows inside its periods. The codes to rewrite, at most one per listed
+    security, are the only rows that come to Spark's driver.
+    """
+    a = Adjustments(spark, data_dir, day)
+    first = P.first_listing_date(a.m.securities, a.m.listing_status, locale="VN")
+    terms = a.terms_up_to_next().select("sec_code", "rights_date", "ratio")
+    ws = workspace or Workspace.create(spark, "adjust_changed_history")
+    audit = RunAudit(spark, ws, "adjust_changed_history")
+    if workspace is None:
+        old = ws.publish("adjusted_terms", terms.where(F.col("rights_date") <= F.lit(STANDING_DAY)))
+        _write_adjusted(a, ws, audit, ws.publish("adjustment_factors", A.adjustment_factors(first, old)), None)
+
+    log = ws.latest("adjustment_log")
+    write_step(audit, "finalize_adjustments", a.finalized_log(log), lambda df: ws.publish("adjustment_log", df))
+    done = ws.latest("adjusted_terms", terms.schema)
+    new = done is None and codes is None
+    if done is None:
+        done = spark.createDataFrame([], terms.schema)
+    terms = ws.overwrite("terms", terms)
+    added = terms.exceptAll(done).withColumn("added", F.lit(True))
+    changes = added.unionByName(done.exceptAll(terms).withColumn("added", F.lit(False)))
+    if codes is not None:
+        changes = changes.where(F.col("sec_code").isin(list(codes)))
+    changes = ws.overwrite("changed_terms", changes)
+    due = sorted(r.sec_code for r in changes.select("sec_code").distinct().collect())
+    chosen = F.col("sec_code").isin(due)
+    factors = ws.overwrite("changed_factors", A.adjustment_factors(first.where(chosen), terms.where(chosen)))
+    if due or new:
+        _write_adjusted(a, ws, audit, factors, None if new else due)
+        ws.publish("adjusted_terms", done.where(~chosen).unionByName(terms.where(chosen)))
+    audit.flush()
+
+    ratio = F.coalesce("ratio", F.lit(1).cast("decimal(15,10)"))
+    steps = changes.where("added").groupBy("sec_code").agg(F.count("*").alias("new_actions"), exact_product(F.collect_list(ratio)).alias("step_factor"))
+    out = factors.select("sec_code").distinct().join(steps, "sec_code", "left")
+    for name, day_col in ADJUSTED_TABLES.items():
+        inside = A.rows_in_periods(a.m.table(name).where(chosen), factors, day_col, name)
+        out = out.join(inside, "sec_code", "left")
+    return out.select(
+        "sec_code",
+        F.coalesce("new_actions", F.lit(0)).cast("bigint").alias("new_actions"),
+        F.coalesce("step_factor", F.lit(1)).cast(FACTOR).alias("step_factor"),
+        F.coalesce("daily_bars", F.lit(0)).cast("bigint").alias("daily_rows"),
+        F.coalesce("ticks", F.lit(0)).cast("bigint").alias("tick_rows"),
+    )

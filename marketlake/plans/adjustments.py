@@ -10,8 +10,6 @@ from the raw columns, so a rerun is idempotent.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,13 +22,11 @@ from pyspark.sql.types import (
 )
 
 from marketlake.config import ADJUST_USER
-from marketlake.functions.prices import FACTOR, PRICE, RATIO, dec
+from marketlake.functions.prices import PRICE, RATIO, dec, exact_product
 from marketlake.operators.maintenance import replace_where, upsert
 from marketlake.operators.relational import range_join
 from marketlake.plans.context import RunDay
 
-_ACC = "decimal(30,20)"
-
 ADJUSTMENT_LOG_SCHEMA = StructType(
     [
         StructField("sec_code", StringType()),
@@ -73,7 +69,7 @@ def empty_adjustment_log(spark) -> DataFrame:
 def adjustment_boundaries(first_listing: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per ``(sec_code, boundary)``: the first listing with ratio 1 and each ex-date.
 
-    Ratios that fall on the same day are multiplied, so an action on the first
+    Ratios that fall on the same day are kept together in ``ratios``, so an action on the first
     listing day makes no second period.
     """
     listing = first_listing.select(
@@ -84,32 +80,28 @@ def adjustment_boundaries(first_listing: DataFrame, terms: DataFrame) -> DataFra
         F.col("rights_date").alias("boundary"),
         F.coalesce(F.col("ratio"), dec("1.0000000000")).cast(RATIO).alias("ratio"),
     )
-    one = F.lit(Decimal(1)).cast(_ACC)
-    product = F.aggregate(F.collect_list("ratio"), one, lambda acc, x: (acc * x).cast(_ACC))
-    return listing.unionByName(actions).distinct().groupBy("sec_code", "boundary").agg(product.cast(RATIO).alias("ratio"))
+    return listing.unionByName(actions).distinct().groupBy("sec_code", "boundary").agg(F.collect_list("ratio").alias("ratios"))
 
 
 def adjustment_periods(boundaries: DataFrame) -> DataFrame:
     """Periods ``[boundary, next boundary)`` with the product of all later ratios.
 
-    The product is an exact decimal fold over the later boundaries (a window over
-    one security's boundaries, which are few), rounded half up to 16 places.
+    The product is exact (over a window of one security's boundaries, which are few) and
+    rounded half up to 16 places once.
     """
     w_next = Window.partitionBy("sec_code").orderBy("boundary")
     w_later = Window.partitionBy("sec_code").orderBy(F.col("boundary").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     p = boundaries.withColumn("period_end", F.lead("boundary").over(w_next)).withColumn(
-        "_later", F.collect_list("ratio").over(w_later)
+        "_later", F.flatten(F.collect_list("ratios").over(w_later))
     )
-    one = F.lit(Decimal(1)).cast(_ACC)
-    factor = F.aggregate(F.col("_later"), one, lambda acc, x: (acc * x).cast(_ACC))
     p = p.where(F.col("period_end").isNotNull())
     return p.select(
         "sec_code",
         F.col("boundary").alias("period_start"),
         "period_end",
-        factor.cast(FACTOR).alias("factor"),
+        exact_product(F.col("_later")).alias("factor"),
     )
 
 

@@ -10,7 +10,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -18,12 +18,15 @@ from marketlake.operators.maintenance import detect_changes, quarantine_batch
 from marketlake.operators.relational import filter_extract
 from marketlake.plans import specs as SP
 from marketlake.plans import warehouse as W
-from marketlake.sources.audit import RunAudit, counted
+from marketlake.plans.standing import LOADED, Loaded, StandingTable, load_day
+from marketlake.sources.audit import RunAudit
+from marketlake.sources.histories import BUCKETS
 from marketlake.sources.landing import read_raw_csv
 from marketlake.sources.snapshots import Workspace
 from marketlake.sources.tables import MarketData
 
 POINT_IN_TIME_DAY = date(2024, 12, 10)
+WAREHOUSE_DAY = "20241220"
 
 
 def _history_job(spark: SparkSession, data_dir: str, spec: SP.TableSpec) -> DataFrame:
@@ -130,11 +133,6 @@ def raw_csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_csv(spark, folders, SP.STOCK_PRICES.feed_names + ["fk_date"])
 
 
-def _stage_landed(spark, spec: SP.TableSpec, landing_root: str, fk: str) -> DataFrame:
-    text = W.read_landed(spark, spec, landing_root, [fk])
-    return W.conform_to_schema(text, spec)
-
-
 def load_stock_price_fact_job(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Land, stage and load every price batch into the fact, replacing each load date's partition.
 
@@ -171,13 +169,17 @@ def load_warehouse_job(
     specs=SP.WAREHOUSE_SPECS,
     workspace: Workspace | None = None,
     parallel_tables: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Land, stage and load all five feeds for every load date, auditing each step.
 
     ``fact_`` tables replace their load-date partition; ``dim_`` and ``factless_``
     tables merge as Type 2 history; any other prefix is an error. Returns one row
-    per table and load date with the staged, total and current row counts, all
-    taken by observations on the writes rather than by extra passes.
+    per table and load date with the staged, total and current row counts.
+
+    A ``workspace`` that already holds a warehouse is carried on: load dates before its newest one are
+    reported as they were loaded and not applied again, so a second run changes nothing. ``buckets`` is the number of
+    parts in which a new warehouse keeps each history; the more, the less a later day rewrites.
 
     The tables share no data, so each table's chain of steps (land, then stage
     and load every load date in order) runs on its own driver thread and Spark
@@ -185,71 +187,60 @@ def load_warehouse_job(
     once (all by default, 1 runs them one after another). The first failed step
     fails the run: no table starts another step after it, and its error is raised.
     """
+    ws = workspace or Workspace.create(spark, "load_warehouse")
+    report = _load_tables(spark, data_dir, specs, ws, "load_warehouse", parallel_tables, buckets=buckets)
+    return spark.createDataFrame(report, LOADED).select(*LOAD_REPORT_SCHEMA.fieldNames())
+
+
+def load_warehouse_day_job(
+    spark: SparkSession,
+    data_dir: str,
+    day: str = WAREHOUSE_DAY,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Load the batches of one load date (``yyyyMMdd``) into a standing warehouse.
+
+    Only parts of the histories in which the day changes something are rewritten, and loading the
+    day again changes no table. Without a ``workspace``, a warehouse of all earlier days is built first. A day before
+    the newest one in the warehouse is refused. Returns one row per table: the versions that the day opened and
+    closed (for the fact, the rows written) and the table's rows afterwards.
+    """
+    if workspace is None:
+        workspace = Workspace.create(spark, "load_warehouse_day")
+        _load_tables(spark, data_dir, SP.WAREHOUSE_SPECS, workspace, "load_warehouse", before=day)
+    return spark.createDataFrame(_load_tables(spark, data_dir, SP.WAREHOUSE_SPECS, workspace, "load_warehouse_day", only=day), LOADED)
+
+
+def _load_tables(spark, data_dir, specs, ws: Workspace, job: str, parallel_tables=None, before=None, only=None, buckets=BUCKETS) -> list[Loaded]:
+    """Load every date of each feed, those before ``before``, or ``only`` one, the tables side by side."""
     for spec in specs:
         spec.kind  # rejects an unknown table prefix before anything is written
     m = MarketData(spark, data_dir)
-    ws = workspace or Workspace.create(spark, "load_warehouse")
-    audit = RunAudit(spark, ws, "load_warehouse")
+    audit = RunAudit(spark, ws, job)
     landing = ws.path("raw")
     failed = threading.Event()
 
-    def guarded(name: str, action):
+    def guarded(action):
         if failed.is_set():
-            raise _Stopped(name)
+            raise _Stopped
         try:
-            return audit.step(name, action)
+            return action()
         except Exception:
             failed.set()
             raise
 
-    def load_table(spec: SP.TableSpec) -> list[tuple]:
-        feed = m.table(spec.feed)
-        if spec.kind == "history":
-            ws.publish_history(spec.table, W.empty_history(spark, spec))
-        closed_rows = 0
-        dates = W.load_dates(feed)
-
-        def land():
-            W.land_feed(feed, spec, landing, dates)
-
-        guarded(f"land {spec.feed}:{','.join(dates)}", land)
-        rows = []
-        for fk in dates:
-            step = f"{spec.table}:{fk}"
-
-            def stage(fk=fk):
-                staged = _stage_landed(spark, spec, landing, fk)
-                staged = W.extract_window(staged, spec, fk, staging_names=True).distinct()
-                observed, obs = counted(staged)
-                ws.overwrite(f"stg_{spec.table}", observed)
-                n = int(obs.get.get("rows", 0))
-                if n == 0:
-                    raise ValueError(f"{spec.feed} batch {fk} is empty")
-                return n
-
-            staged_rows = guarded(f"stage {step}", stage)
-            staged = spark.read.schema(W.staging_schema(spec)).parquet(ws.path(f"stg_{spec.table}"))
-            if spec.kind == "fact":
-                guarded(f"load {step}", lambda staged=staged: W.replace_fact_batch(ws, staged))
-                total = current = W.read_fact(spark, ws).count()
-            else:
-                current_versions = ws.current_versions(spec.table, W.history_schema(spec))
-                changes, quarantined = W.merge_batch(current_versions, W.to_warehouse_names(staged, spec), spec, fk)
-                counts = {}
-
-                def load(changes=changes):
-                    observed, obs = counted_valid(changes)
-                    ws.publish_history(spec.table, observed)
-                    counts.update(obs.get)
-                    return int(obs.get.get("rows", 0))
-
-                guarded(f"load {step}", load)
-                ws.append(f"{spec.table}_quarantine", quarantined.withColumn("fk_date", F.lit(fk)))
-                current = int(counts.get("valid_rows", 0))
-                closed_rows += int(counts.get("rows", 0)) - current
-                total = closed_rows + current
-            rows.append((spec.table, fk, int(staged_rows), int(total), int(current)))
-        return rows
+    def load_table(spec: SP.TableSpec) -> list[Loaded]:
+        feed, table = m.table(spec.feed), StandingTable(spark, ws, spec, buckets)
+        dates = [only] if only else [fk for fk in W.load_dates(feed) if before is None or fk < before]
+        loads = table.loads()
+        newest = max(loads, default="")
+        missed = [fk for fk in dates if fk < newest and fk not in loads]
+        if missed or (only and only < newest):
+            raise ValueError(f"{spec.table} already holds {newest}, so {missed or [only]} can't be loaded after it")
+        due = [fk for fk in dates if fk >= newest]
+        if due:
+            guarded(lambda: audit.step(f"land {spec.feed}:{','.join(due)}", lambda: W.land_feed(feed, spec, landing, due) and None))
+        return [guarded(lambda fk=fk: load_day(audit, table, landing, fk)) if fk in due else loads[fk] for fk in dates]
 
     workers = max(1, min(parallel_tables or len(specs), len(specs)))
     report, errors = [], []
@@ -267,14 +258,8 @@ def load_warehouse_job(
         audit.flush()
     if errors:
         raise errors[0]
-    return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+    return report
 
 
 class _Stopped(Exception):
     """A table's next step was skipped because another table's step failed."""
-
-
-def counted_valid(df: DataFrame):
-    """``df`` with an observation of its row count and its count of current (valid) versions."""
-    obs = Observation("history")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valid")).alias("valid_rows")), obs
