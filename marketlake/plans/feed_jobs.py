@@ -9,6 +9,7 @@ from marketlake.operators.quality import constraint_violations, profile_numeric
 from marketlake.plans import feeds as FD
 from marketlake.plans import intraday as I
 from marketlake.plans import warehouse as W
+from marketlake.plans.performance import performance
 from marketlake.sources.snapshots import Workspace
 from marketlake.sources.tables import MarketData
 
@@ -119,3 +120,21 @@ def trade_size_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_securities_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.active_securities_per_day(MarketData(spark, data_dir).ticks)
+
+
+def trades_outside_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Security days on which trades matched outside the published limits."""
+    m = MarketData(spark, data_dir)
+    return FD.trades_outside_limits(m.ticks, m.price_feed)
+
+
+def financial_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current financial statements with line names and changes."""
+    m = MarketData(spark, data_dir)
+    return FD.financial_report(m.statement_feed, m.model_feed)
+
+
+def adjusted_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and worst drawdown of each security over its adjusted closes."""
+    latest = FD.latest_stock_prices(MarketData(spark, data_dir).price_feed.select("code", "date", "fk_date", *FD.PRICE_ORDER))
+    return performance(latest.where("adClose > 0").select("code", F.try_to_date("date", "yyyy-MM-dd").alias("day"), F.col("adClose").alias("price")))

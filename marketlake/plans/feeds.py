@@ -148,3 +148,57 @@ def merge_feed_into_bars(feed: DataFrame, bars: DataFrame) -> DataFrame:
         cols.append(v.cast(dtype).alias(c))
     origin = F.when(both, "both").when(only_src, "feed").otherwise("bars")
     return j.select(*cols, origin.alias("origin"))
+
+
+def trades_outside_limits(ticks: DataFrame, feed: DataFrame) -> DataFrame:
+    """Security days with trades above the published ceiling or below the floor.
+
+    Limits come from the latest load's row of the day, rounded half up to 4 places. Trades inside
+    are dropped before copies of a trade are, so only the few outside are shuffled by trade.
+    """
+    order = ["fk_date", *PRICE_ORDER, "ceilingPrice", "floorPrice"]
+    latest = latest_per_key(feed.select("code", "date", *order), ["code", "date"], order)
+    limits = latest.select(
+        F.col("code").alias("sec_code"),
+        F.try_to_date("date", "yyyy-MM-dd").alias("trading_date"),
+        F.col("ceilingPrice").cast("decimal(20,4)").alias("ceiling_price"),
+        F.col("floorPrice").cast("decimal(20,4)").alias("floor_price"),
+    )
+    above, below = F.col("match_price") > F.col("ceiling_price"), F.col("match_price") < F.col("floor_price")
+    trades = ticks.select("trade_id", "sec_code", "trading_date", "match_price", "match_volume")
+    outside = trades.join(limits, ["sec_code", "trading_date"]).where(above | below).dropDuplicates(["trade_id"])
+    return outside.groupBy("sec_code", "trading_date", "ceiling_price", "floor_price").agg(
+        F.count_if(above).alias("trades_above"), F.count_if(below).alias("trades_below"), F.sum("match_volume").alias("outside_volume")
+    )
+
+
+LINE_KEYS = ("code", "reportType", "modelType", "itemCode")
+
+
+def financial_report(statements: DataFrame, models: DataFrame) -> DataFrame:
+    """Each company's current figures with the names of their lines and the change since the fiscal date before."""
+    lines = latest_per_key(
+        statements.select(*LINE_KEYS, "fiscalDate", "fk_date", "modifiedDate", "numericValue"),
+        [*LINE_KEYS, "fiscalDate"],
+        ["fk_date", "modifiedDate", "numericValue"],
+    )
+    names = latest_per_key(
+        models.select("modelType", "itemCode", "fk_date", "displayOrder", "formType", "itemVnName"),
+        ["modelType", "itemCode"],
+        ["fk_date", "displayOrder", "formType", "itemVnName"],
+    ).drop("fk_date")
+    before = F.lag("numericValue").over(Window.partitionBy(*LINE_KEYS).orderBy("fiscalDate"))
+    change = 100 * (F.col("numericValue") - F.col("previous_value")) / F.abs(F.nullif(F.col("previous_value"), F.lit(0.0)))
+    return lines.withColumn("previous_value", before).join(names, ["modelType", "itemCode"], "left").select(
+        "code",
+        F.col("reportType").alias("report_type"),
+        F.col("modelType").alias("model_type"),
+        F.col("itemCode").alias("item_code"),
+        F.try_to_date("fiscalDate", "yyyy-MM-dd").alias("fiscal_date"),
+        F.col("formType").alias("form_type"),
+        F.col("itemVnName").alias("item_name"),
+        F.col("displayOrder").alias("display_order"),
+        F.col("numericValue").alias("value"),
+        "previous_value",
+        change.alias("change_pct"),
+    )

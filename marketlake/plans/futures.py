@@ -49,6 +49,28 @@ def settle_price_on(derivative_prices: DataFrame, day) -> DataFrame:
     return rows.select("derivative_code", F.coalesce("settlement_price", "close_price").cast(PRICE).alias("settle_price"))
 
 
+def limits_from_terms(terms: DataFrame, trades: DataFrame, run: RunDay) -> DataFrame:
+    """Next-day band and halt status of each contract whose terms are in force on N.
+
+    Contracts without a price range or step have no limits. The halt status is the lot status of
+    the terms, N or H; any other is null.
+    """
+    n = F.lit(run.next_day)
+    known = D.versions(terms).where((F.col("derivative_type") == "FU") & D.in_force(run.next_day))
+    live = latest_per_key(known, ["derivative_code"], [F.col("effective_date")]).where(n.between(F.col("first_trading_date"), F.col("last_trading_date")))
+    limits = D.futures_limits(live, settle_price_on(trades, run.day), run)
+    banded = F.col("price_range").isNotNull() & F.col("price_unit").isNotNull()
+    status = live.select("derivative_code", "exchange_code", "round_lot_status", banded.alias("_banded"))
+    return limits.join(status, "derivative_code").select(
+        "derivative_code",
+        "exchange_code",
+        n.alias("trans_date"),
+        "basic_price",
+        *[F.when(F.col("_banded"), F.col(c)).alias(c) for c in ("ceiling_price", "floor_price")],
+        F.when(F.col("round_lot_status").isin("N", "H"), F.col("round_lot_status")).alias("halt_status"),
+    )
+
+
 def futures_sheet_rows(terms: DataFrame, derivative_prices: DataFrame, run: RunDay) -> DataFrame:
     futures = D.live_derivatives(terms, run).where(F.col("derivative_type") == "FU")
     lim = D.futures_limits(futures, settle_price_on(derivative_prices, run.day), run)

@@ -36,11 +36,17 @@ def warrant_limits_job(spark: SparkSession, data_dir: str, day=None) -> DataFram
     run = RunDay.of(day)
     pricing = _pricing(m, run)
     live = D.live_derivatives(m.derivative_terms, run).where(F.col("derivative_type") == "CW")
-    cur = D.warrant_current_price(live, m.quote_snapshot, m.derivative_terms, m.daily_bars, run)
+    cur = D.warrant_current_price(live, m.quote_snapshot)
     lim = D.warrant_limits(live, cur, m.derivative_terms, pricing.limits().where(F.col("basic_price") > 0), run)
     return lim.select("derivative_code", "basic_price", "ceiling_price", "floor_price")
 
 
+def warrant_first_day_price_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """First-day prices of warrants that start trading on the next working day."""
+    m = MarketData(spark, data_dir)
+    return D.warrant_first_day_price(m.derivative_versions, m.daily_bars, RunDay.of(day))
+
+
 def index_sheet_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """The five market index levels as next-day basic prices."""
     m = MarketData(spark, data_dir)
@@ -168,6 +174,19 @@ def futures_close_job(
     return _publish_sheet(spark, ws, audit, "futures_sheet", steps)
 
 
+def futures_limits_from_trades_job(spark: SparkSession, data_dir: str, day=None, workspace: Workspace | None = None) -> DataFrame:
+    """Settle the business date's futures trades, then upsert each live contract's next-day band into the sheet."""
+    from marketlake.plans import futures as FU
+
+    m, run = MarketData(spark, data_dir), RunDay.of(day)
+    ws = workspace or Workspace.create(spark, "futures_limits")
+    settled = apply_settlement_job(spark, m.derivative_trades, m.settlements, day, workspace=ws)
+    limits = ws.overwrite("futures_limits", FU.limits_from_terms(m.derivative_versions, settled, run))
+    rows = S.conform_sheet(limits.withColumnRenamed("derivative_code", "sec_code").withColumn("sec_type", F.lit("FU")))
+    _publish_sheet(spark, ws, RunAudit(spark, ws, "futures_limits"), "futures_limits", [rows])
+    return limits.drop("exchange_code")
+
+
 def run_audit_log_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Run the next-day pricing job and return its audit rows (START, SUCCESS or FAIL per step)."""
     ws = Workspace.create(spark, "run_audit_log")

@@ -17,6 +17,9 @@ MARKET_TABLES = (
     "ticks",
     "corporate_actions",
     "derivative_terms",
+    "derivative_versions",
+    "derivative_trades",
+    "settlements",
 )
 
 

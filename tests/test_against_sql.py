@@ -42,6 +42,11 @@ JOBS = {
     "load_stock_price_fact": warehouse_jobs.load_stock_price_fact_job,
     "merge_feed_into_bars": feed_jobs.merge_feed_into_bars_job,
     "assign_security_ids": feed_jobs.assign_security_ids_job,
+    "adjusted_performance": feed_jobs.adjusted_performance_job,
+    "trades_outside_limits": feed_jobs.trades_outside_limits_job,
+    "financial_report": feed_jobs.financial_report_job,
+    "warrant_first_day_price": sheet_jobs.warrant_first_day_price_job,
+    "futures_limits_from_trades": sheet_jobs.futures_limits_from_trades_job,
 }
 
 
