@@ -109,7 +109,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int)
     grouped = saved(label.join(blocks, "label").select("key", "row", group), "groups")
     matrix = saved(shared.select("token", "key").join(grouped, "key").select("token", "grp").distinct(), "token_groups")
     other = matrix.withColumnRenamed("grp", "other")
-    meets = saved(matrix.join(other, "token").where("grp <= other").select("grp", "other").distinct(), "open_groups")
+    several = grouped.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1").select("grp", F.col("grp").alias("other"))
+    meets = saved(matrix.join(other, "token").where("grp < other").select("grp", "other").distinct().unionByName(several), "open_groups")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
@@ -124,8 +125,9 @@ def similar_links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int)
     texts = docs.join(broadcast_if_small(grouped), "row").select("key", "grp", "text")
     content = saved(texts.mapInArrow(members, "key long, grp long, shingles binary"), "group_members")
     pair = F.xxhash64("grp", "other").alias("pair")
-    one = meets.join(content, "grp").select(pair, F.lit(False).alias("second"), "key", "shingles")
-    two = meets.where("grp < other").join(content.withColumnRenamed("grp", "other"), "other")
+    pairs = broadcast_if_small(meets)
+    one = content.join(pairs, "grp").select(pair, F.lit(False).alias("second"), "key", "shingles")
+    two = content.withColumnRenamed("grp", "other").join(pairs, "other").where("grp < other")
     met = one.unionByName(two.select(pair, F.lit(True).alias("second"), "key", "shingles"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
