@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -43,13 +45,21 @@ def unpack(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return flat @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer for all tasks of a Python worker, used on one thread: each new one, and each thread, would hold memory of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class WordEncoder:
     """Encodes texts through a tokenizer that never joins words, remembering the ids of common words."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = word_tokenizer(definition)
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
