@@ -12,6 +12,7 @@ from marketlake.functions.prices import FACTOR, exact_product
 from marketlake.plans import adjustments as A
 from marketlake.plans import pricing as P
 from marketlake.plans.context import RunDay
+from marketlake.plans.feeds import PRICE_ORDER, latest_stock_prices
 from marketlake.sources.audit import RunAudit, write_step
 from marketlake.sources.snapshots import Workspace, ensure_checkpoint_dir
 from marketlake.sources.tables import MarketData
@@ -255,3 +256,13 @@ def adjust_changed_history_job(
         F.coalesce("daily_bars", F.lit(0)).cast("bigint").alias("daily_rows"),
         F.coalesce("ticks", F.lit(0)).cast("bigint").alias("tick_rows"),
     )
+
+
+def compare_adjusted_prices_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Stretches where the price feed's adjusted closes disagree with our own back-adjustment."""
+    a = Adjustments(spark, data_dir, day)
+    feed = a.m.price_feed.select("code", "date", "fk_date", *PRICE_ORDER)
+    prices = latest_stock_prices(feed).where("close > 0").select(
+        "code", F.try_to_date("date", "yyyy-MM-dd").alias("day"), "close", F.col("adClose").alias("ad_close")
+    )
+    return A.disagreeing_stretches(prices, a.factors(materialize=True))

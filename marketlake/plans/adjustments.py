@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from marketlake.config import ADJUST_USER
-from marketlake.functions.prices import PRICE, RATIO, dec, exact_product
+from marketlake.functions.prices import FACTOR, PRICE, RATIO, dec, exact_product
 from marketlake.operators.maintenance import replace_where, upsert
 from marketlake.operators.relational import range_join
 from marketlake.plans.context import RunDay
@@ -253,3 +253,32 @@ def adjustment_drift(log: DataFrame, run: RunDay) -> DataFrame:
     rows = log.where(F.col("adjust_date") == F.lit(run.next_day))
     drift = (F.coalesce(F.col("estimated_ratio"), dec("1.0000000000")) - F.col("adjust_ratio")).cast(RATIO)
     return rows.select("sec_code", "adjust_date", "estimated_ratio", "adjust_ratio", drift.alias("drift"))
+
+
+# ---- comparison with a feed's own adjustment --------------------------------------------------
+
+
+def disagreeing_stretches(prices: DataFrame, factors: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Stretches of days on which published adjusted closes differ from ours.
+
+    ``prices`` has one row per ``code`` and ``day`` with ``close`` and ``ad_close``. A day disagrees if
+    ``ad_close`` and ``close`` times the factor of its period (1 outside all periods) differ by more than
+    ``tolerance``, in exact decimals of four places. A stretch is a run of successive days of a code that
+    all disagree under one factor; days without a price don't end it.
+    """
+    exact = "decimal(14,4)"
+    rows = prices.select(F.col("code").alias("sec_code"), "day", *[F.col(c).cast(exact).alias(c) for c in ("close", "ad_close")])
+    rows = range_join(rows, factors, "sec_code", "day", "period_start", "period_end", broadcast_max_rows=FACTOR_BROADCAST_ROWS)
+    rows = rows.select("sec_code", "day", "close", "ad_close", F.coalesce("factor", F.lit(1)).cast(FACTOR).alias("factor"))
+    off = F.abs(F.col("ad_close") - F.col("close") * F.col("factor")) > F.lit(tolerance).cast("decimal(10,4)")
+    by_day = Window.partitionBy("sec_code").orderBy("day")
+    mark = F.when(off, F.col("factor"))
+    rows = rows.withColumn("_mark", mark).withColumn("_starts", (~F.col("_mark").eqNullSafe(F.lag("_mark").over(by_day))).cast("int"))
+    runs = rows.withColumn("_run", F.sum("_starts").over(by_day)).where("_mark IS NOT NULL").groupBy("sec_code", "_run")
+    return runs.agg(
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.count("*").alias("days"),
+        F.max("factor").alias("our_factor"),
+        (F.sum("ad_close").cast("double") / F.sum("close").cast("double")).alias("feed_factor"),
+    ).drop("_run").withColumnRenamed("sec_code", "code")

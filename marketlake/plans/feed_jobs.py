@@ -138,3 +138,8 @@ def adjusted_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, volatility and worst drawdown of each security over its adjusted closes."""
     latest = FD.latest_stock_prices(MarketData(spark, data_dir).price_feed.select("code", "date", "fk_date", *FD.PRICE_ORDER))
     return performance(latest.where("adClose > 0").select("code", F.try_to_date("date", "yyyy-MM-dd").alias("day"), F.col("adClose").alias("price")))
+
+
+def market_breadth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily market report per trading floor."""
+    return FD.market_breadth(MarketData(spark, data_dir).price_feed)

@@ -202,3 +202,27 @@ def financial_report(statements: DataFrame, models: DataFrame) -> DataFrame:
         "previous_value",
         change.alias("change_pct"),
     )
+
+
+def market_breadth(feed: DataFrame) -> DataFrame:
+    """Per day and trading floor: rising and falling securities, closes at the limits, new highs and lows, traded value.
+
+    Only securities with matched volume count. A new high or low is an adjusted close beyond every
+    earlier one of the security, on whatever floor; its first day is neither.
+    """
+    order = ["fk_date", *PRICE_ORDER, "basicPrice", "ceilingPrice", "floorPrice", "nmVolume", "nmValue", "ptValue", "floor"]
+    days = latest_per_key(feed.select("code", "date", *order), ["code", "date"], order)
+    before = Window.partitionBy("code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_high", F.max("adClose").over(before)).withColumn("_low", F.min("adClose").over(before))
+    close, basic = F.col("close"), F.col("basicPrice")
+    return days.where("nmVolume > 0").groupBy(F.try_to_date("date", "yyyy-MM-dd").alias("trade_date"), F.col("floor").alias("trading_floor")).agg(
+        F.count("*").alias("traded"),
+        F.count_if(close > basic).alias("advances"),
+        F.count_if(close < basic).alias("declines"),
+        F.count_if(close == basic).alias("unchanged"),
+        F.count_if(close >= F.col("ceilingPrice")).alias("at_ceiling"),
+        F.count_if(close <= F.col("floorPrice")).alias("at_floor"),
+        F.count_if(F.col("adClose") > F.col("_high")).alias("new_highs"),
+        F.count_if(F.col("adClose") < F.col("_low")).alias("new_lows"),
+        F.sum(F.col("nmValue") + F.col("ptValue")).alias("traded_value"),
+    )

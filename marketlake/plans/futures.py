@@ -7,7 +7,7 @@ band around their settlement price and contracts that ended on D are frozen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.prices import PRICE
@@ -72,15 +72,13 @@ def limits_from_terms(terms: DataFrame, trades: DataFrame, run: RunDay) -> DataF
 
 
 def futures_sheet_rows(terms: DataFrame, derivative_prices: DataFrame, run: RunDay) -> DataFrame:
-    futures = D.live_derivatives(terms, run).where(F.col("derivative_type") == "FU")
-    lim = D.futures_limits(futures, settle_price_on(derivative_prices, run.day), run)
-    j = lim.join(futures.select("derivative_code", "exchange_code"), "derivative_code")
+    """Sheet rows of live futures; the halt status comes from the terms."""
     return conform_sheet(
-        j.select(
+        limits_from_terms(terms, derivative_prices, run).select(
             F.col("derivative_code").alias("sec_code"),
             F.lit("FU").alias("sec_type"),
             "exchange_code",
-            F.lit(run.next_day).alias("trans_date"),
+            "trans_date",
             "basic_price",
             "ceiling_price",
             "floor_price",
@@ -88,7 +86,7 @@ def futures_sheet_rows(terms: DataFrame, derivative_prices: DataFrame, run: RunD
             F.lit("00:00:00").alias("time"),
             F.lit("N").alias("round_lot_status"),
             F.lit("N").alias("odd_lot_status"),
-            F.lit("N").alias("halt_status"),
+            "halt_status",
             F.lit("NRM").alias("admin_status"),
             F.lit("NRM").alias("trade_status"),
             F.lit("NRM").alias("sanction_status"),
@@ -123,3 +121,34 @@ def expired_futures_rows(terms: DataFrame, derivative_prices: DataFrame, run: Ru
             F.lit("N").alias("buyin_status"),
         )
     )
+
+
+def continuous_futures(terms: DataFrame, trades: DataFrame) -> DataFrame:
+    """One daily price series per underlying, following the contract that expires first.
+
+    On every trading day the front contract is the live one with the earliest last trading day, then
+    the least code; days on which it has no price are absent. At each change of contract all earlier
+    prices are multiplied by the new contract's price over the old one's, both on the series' day before
+    the change, or by 1 if the new contract has none there. The latest price is thus unadjusted.
+    """
+    newest = latest_per_key(D.versions(terms.where("derivative_type = 'FU'")), ["derivative_code"], [F.col("effective_date")])
+    life = F.explode(F.sequence("first_trading_date", "last_trading_date")).alias("trans_date")
+    live = newest.where("first_trading_date <= last_trading_date").select("underlying_asset", "derivative_code", "last_trading_date", life)
+    live = live.join(trades.select("trans_date").distinct(), "trans_date", "left_semi")
+    front = live.groupBy("underlying_asset", "trans_date").agg(F.min(F.struct("last_trading_date", "derivative_code"))["derivative_code"].alias("front_code"))
+
+    price = F.coalesce("settlement_price", "close_price").cast(PRICE).alias("price")
+    prices = trades.dropDuplicates(["derivative_code", "trans_date"]).select(F.col("derivative_code").alias("front_code"), "trans_date", price).where("price > 0")
+    by_day = Window.partitionBy("underlying_asset").orderBy("trans_date")
+    series = front.join(prices, ["front_code", "trans_date"]).select(
+        "*", *[F.lag(c).over(by_day).alias(f"last_{c}") for c in ("front_code", "trans_date", "price")]
+    )
+    series = series.withColumn("rolled", F.coalesce(F.col("front_code") != F.col("last_front_code"), F.lit(False)))
+    overlap = prices.select("front_code", F.col("trans_date").alias("last_trans_date"), F.col("price").alias("overlap_price"))
+    ratio = F.when(F.col("rolled") & F.col("overlap_price").isNotNull(), F.col("overlap_price").cast("double") / F.col("last_price").cast("double"))
+    series = series.join(overlap, ["front_code", "last_trans_date"], "left").withColumn("ratio", F.coalesce(ratio, F.lit(1.0)))
+    later = Window.partitionBy("underlying_asset").orderBy(F.desc("trans_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product("ratio").over(later), F.lit(1.0))
+    return series.select(
+        "underlying_asset", "trans_date", "front_code", "price", "rolled", (F.col("price").cast("double") * factor).alias("adjusted_price")
+    )

@@ -242,12 +242,21 @@ def sanction_status(universe: DataFrame, listing_status: DataFrame, run: RunDay)
 # ---- current price ------------------------------------------------------------------------
 
 
-def quote_price(quotes: DataFrame) -> DataFrame:
-    """Closing quote price in dong: floor 03 uses the rounded average, others the close."""
+def closing_quote() -> Column:
+    """Closing price of a quote in dong: floor 03 uses the rounded average, others the close."""
     avg = F.when(F.col("average_price") == 0, F.col("basic_price")).otherwise(F.col("average_price"))
     close = F.when(F.col("close_price") == 0, F.col("basic_price")).otherwise(F.col("close_price"))
-    price = F.when(F.col("floor_code") == "03", F.round(F.round(avg, 0), -2)).otherwise(F.round(close, 0))
-    return quotes.select(F.col("code").alias("sec_code"), price.cast(PRICE).alias("quote_price"))
+    return F.when(F.col("floor_code") == "03", F.round(F.round(avg, 0), -2)).otherwise(F.round(close, 0)).cast(PRICE)
+
+
+def quoted_limits() -> list[Column]:
+    """A quote's own limits in dong, as ``quoted_ceiling`` and ``quoted_floor``; floor 10 quotes them in tens."""
+    unit = F.when(F.col("floor_code") == "10", dec(10)).otherwise(dec(1))
+    return [(F.col(f"{side}_price") * unit).cast(PRICE).alias(f"quoted_{side}") for side in ("ceiling", "floor")]
+
+
+def quote_price(quotes: DataFrame) -> DataFrame:
+    return quotes.select(F.col("code").alias("sec_code"), closing_quote().alias("quote_price"))
 
 
 def history_price(bars: DataFrame, day) -> DataFrame:
@@ -362,6 +371,9 @@ def price_limits(df: DataFrame, price: str = "raw_price", wide: str = "wide_band
     price rounded to 100 elsewhere); the floor is ``B * (1 - band)`` rounded up.
     A limit equal to its base moves out by one nudge (10 on STO, else 100), the
     floor only above a minimum price.
+
+    If ``df`` has a column ``by_quote``, rows where it is true take their limits from
+    ``quoted_ceiling`` and ``quoted_floor`` instead of the band; a missing one stays null.
     """
     b = F.col(price)
     m, k = F.col("market"), F.col("klass")
@@ -372,6 +384,9 @@ def price_limits(df: DataFrame, price: str = "raw_price", wide: str = "wide_band
     basic = round_to_tick(b, tick_size(m, k, b))
     ceiling = floor_to_tick(F.col("_up"), tick_size(m, k, F.col("_up")))
     floor_ = ceil_to_tick(F.col("_down"), tick_size(m, k, F.col("_down")))
+    if "by_quote" in df.columns:
+        ceiling = F.when(F.col("by_quote"), F.col("quoted_ceiling")).otherwise(ceiling)
+        floor_ = F.when(F.col("by_quote"), F.col("quoted_floor")).otherwise(floor_)
     nudge = F.when(m == "STO", dec(10)).otherwise(dec(100))
     floor_allowed = (
         F.when(m == "STO", b >= 20).when(m == "STX", b > 200).when(m == "UPX", b >= 200).otherwise(F.lit(False))
@@ -380,12 +395,10 @@ def price_limits(df: DataFrame, price: str = "raw_price", wide: str = "wide_band
     out = out.withColumn("basic_price", basic).withColumn("_ceil", ceiling).withColumn("_floor", floor_)
     out = out.withColumn(
         "ceiling_price",
-        F.round(F.when(F.col("_ceil") == F.col("_cbase"), F.col("_ceil") + nudge).otherwise(F.col("_ceil")), 0).cast(PRICE),
+        F.when(F.col("_ceil") == F.col("_cbase"), F.col("_ceil") + nudge).otherwise(F.col("_ceil")).cast(PRICE),
     ).withColumn(
         "floor_price",
-        F.round(
-            F.when((F.col("_floor") == b) & floor_allowed, F.col("_floor") - nudge).otherwise(F.col("_floor")), 0
-        ).cast(PRICE),
+        F.when((F.col("_floor") == b) & floor_allowed, F.col("_floor") - nudge).otherwise(F.col("_floor")).cast(PRICE),
     )
     return out.drop("_up", "_down", "_cbase", "_ceil", "_floor")
 
@@ -452,13 +465,20 @@ class StockPricing:
         return self._once("limits", self._limits)
 
     def _limits(self) -> DataFrame:
-        """Basic, ceiling and floor per listed security with a positive raw price."""
+        """Basic, ceiling and floor per listed security with a positive raw price.
+
+        New or dormant UPCOM securities that didn't trade and have no rights keep the limits of their quote.
+        """
+        quoted = self.quotes.select(
+            F.col("code").alias("sec_code"), (F.col("total_volume_traded") == 0).alias("_untraded"), *quoted_limits()
+        )
         u = self.universe().select("sec_code", "sec_type", "exchange_code")
         j = (
             u.join(self.raw(), "sec_code")
             .join(self.current().select("sec_code", "current_price"), "sec_code", "left")
             .join(self.trade_status(), "sec_code", "left")
-            .join(self.rights().select("sec_code", "cash_dividend"), "sec_code", "left")
+            .join(self.rights().select("sec_code", "cash_dividend", "rights_flag"), "sec_code", "left")
+            .join(quoted, "sec_code", "left")
         )
         j = j.where(F.col("raw_price").isNotNull() & (F.col("raw_price") != 0))
         wide = F.col("trade_status").isin("NWE", "SNE") | (
@@ -466,4 +486,6 @@ class StockPricing:
         )
         j = j.withColumn("wide_band", F.coalesce(wide, F.lit(False)))
         j = j.withColumn("market", market_of(F.col("exchange_code"))).withColumn("klass", class_of(F.col("sec_type")))
-        return price_limits(j)
+        idle = F.col("_untraded") & (F.coalesce("rights_flag", F.lit(0)) == 0) & F.col("trade_status").isin("NWE", "SNE")
+        j = j.withColumn("by_quote", F.coalesce((F.col("market") == "UPX") & idle, F.lit(False)))
+        return price_limits(j).drop("by_quote", "quoted_ceiling", "quoted_floor", "_untraded")

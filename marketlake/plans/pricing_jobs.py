@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import shift_working_days
+from marketlake.plans import board as B
 from marketlake.plans import pricing as P
 from marketlake.plans.context import RunDay
 from marketlake.sources.tables import MarketData
@@ -101,3 +102,14 @@ def stock_price_limits_job(spark: SparkSession, data_dir: str, day=None) -> Data
     """Published basic, ceiling and floor prices of every listed security for the next working day."""
     lim = _pricing(spark, data_dir, day).limits()
     return lim.select("sec_code", "basic_price", "ceiling_price", "floor_price", "wide_band")
+
+
+def idle_upcom_limits_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Next-day limits of idle UPCOM securities, taken from their own quotes."""
+    return B.idle_upcom_limits(MarketData(spark, data_dir).closing_board, RunDay.of(day))
+
+
+def price_source_check_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Closing prices by quote and by trade history, to choose the source of the next-day run."""
+    m = MarketData(spark, data_dir)
+    return B.price_source_check(_pricing(spark, data_dir, day), m.derivative_terms, m.closing_board, m.derivative_trades, RunDay.of(day))

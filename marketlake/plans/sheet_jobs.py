@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import adjustments as A
 from marketlake.plans import derivatives as D
+from marketlake.plans import futures as FU
 from marketlake.plans import pricing as P
 from marketlake.plans import sheets as S
 from marketlake.plans.context import RunDay
@@ -130,63 +131,55 @@ def next_day_prices_job(spark: SparkSession, data_dir: str, day=None, workspace:
 # ---- futures -------------------------------------------------------------------------------------
 
 
-def apply_settlement_job(spark: SparkSession, derivative_prices: DataFrame, settlements: DataFrame, day=None, workspace: Workspace | None = None) -> DataFrame:
+def apply_settlement_job(spark: SparkSession, data_dir: str, day=None, workspace: Workspace | None = None) -> DataFrame:
     """Write the settlement feed onto the business date's futures trades and publish them."""
-    from marketlake.plans import futures as FU
-
-    run = RunDay.of(day)
+    m, run = MarketData(spark, data_dir), RunDay.of(day)
     ws = workspace or Workspace.create(spark, "apply_settlement")
     audit = RunAudit(spark, ws, "apply_settlement")
-    updated, _ = FU.apply_settlement(derivative_prices, settlements, run)
+    updated, _ = FU.apply_settlement(m.derivative_trades, m.settlements, run)
     write_step(audit, "apply_settlement", updated, lambda df: ws.publish("derivative_prices", df))
     audit.flush()
     return ws.latest("derivative_prices")
 
 
-def futures_sheet_job(spark: SparkSession, data_dir: str, derivative_prices: DataFrame, day=None) -> DataFrame:
-    """Next-day limits of live index futures around their settlement price."""
-    from marketlake.plans import futures as FU
-
-    return FU.futures_sheet_rows(MarketData(spark, data_dir).derivative_terms, derivative_prices, RunDay.of(day))
+def futures_sheet_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Next-day limits of live futures around their settlement price."""
+    settled = apply_settlement_job(spark, data_dir, day)
+    return FU.futures_sheet_rows(MarketData(spark, data_dir).derivative_versions, settled, RunDay.of(day))
 
 
-def expired_futures_job(spark: SparkSession, data_dir: str, derivative_prices: DataFrame, day=None) -> DataFrame:
-    from marketlake.plans import futures as FU
+def expired_futures_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Futures whose last trading day is the business date, frozen at their settlement price."""
+    settled = apply_settlement_job(spark, data_dir, day)
+    return FU.expired_futures_rows(MarketData(spark, data_dir).derivative_versions, settled, RunDay.of(day))
 
-    return FU.expired_futures_rows(MarketData(spark, data_dir).derivative_terms, derivative_prices, RunDay.of(day))
 
-
-def futures_close_job(
-    spark: SparkSession, data_dir: str, derivative_prices: DataFrame, settlements: DataFrame, day=None
-) -> DataFrame:
+def futures_close_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Settle D's futures, then upsert next-day limits and freeze expired contracts in the sheet."""
-    from marketlake.plans import futures as FU
-
-    m = MarketData(spark, data_dir)
-    run = RunDay.of(day)
+    terms, run = MarketData(spark, data_dir).derivative_versions, RunDay.of(day)
     ws = Workspace.create(spark, "futures_close")
-    settled = apply_settlement_job(spark, derivative_prices, settlements, day, workspace=ws)
-    audit = RunAudit(spark, ws, "futures_close")
-    steps = [
-        FU.futures_sheet_rows(m.derivative_terms, settled, run),
-        FU.expired_futures_rows(m.derivative_terms, settled, run),
-    ]
-    return _publish_sheet(spark, ws, audit, "futures_sheet", steps)
+    settled = apply_settlement_job(spark, data_dir, day, workspace=ws)
+    steps = [FU.futures_sheet_rows(terms, settled, run), FU.expired_futures_rows(terms, settled, run)]
+    return _publish_sheet(spark, ws, RunAudit(spark, ws, "futures_close"), "futures_sheet", steps)
 
 
 def futures_limits_from_trades_job(spark: SparkSession, data_dir: str, day=None, workspace: Workspace | None = None) -> DataFrame:
     """Settle the business date's futures trades, then upsert each live contract's next-day band into the sheet."""
-    from marketlake.plans import futures as FU
-
     m, run = MarketData(spark, data_dir), RunDay.of(day)
     ws = workspace or Workspace.create(spark, "futures_limits")
-    settled = apply_settlement_job(spark, m.derivative_trades, m.settlements, day, workspace=ws)
+    settled = apply_settlement_job(spark, data_dir, day, workspace=ws)
     limits = ws.overwrite("futures_limits", FU.limits_from_terms(m.derivative_versions, settled, run))
     rows = S.conform_sheet(limits.withColumnRenamed("derivative_code", "sec_code").withColumn("sec_type", F.lit("FU")))
     _publish_sheet(spark, ws, RunAudit(spark, ws, "futures_limits"), "futures_limits", [rows])
     return limits.drop("exchange_code")
 
 
+def continuous_futures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous daily prices of each futures underlying."""
+    m = MarketData(spark, data_dir)
+    return FU.continuous_futures(m.derivative_versions, m.derivative_trades)
+
+
 def run_audit_log_job(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Run the next-day pricing job and return its audit rows (START, SUCCESS or FAIL per step)."""
     ws = Workspace.create(spark, "run_audit_log")

@@ -20,6 +20,7 @@ MARKET_TABLES = (
     "derivative_versions",
     "derivative_trades",
     "settlements",
+    "closing_board",
 )
 
 

@@ -47,6 +47,10 @@ JOBS = {
     "financial_report": feed_jobs.financial_report_job,
     "warrant_first_day_price": sheet_jobs.warrant_first_day_price_job,
     "futures_limits_from_trades": sheet_jobs.futures_limits_from_trades_job,
+    "continuous_futures": sheet_jobs.continuous_futures_job,
+    "market_breadth": feed_jobs.market_breadth_job,
+    "stock_upx_quote_limits": pricing_jobs.idle_upcom_limits_job,
+    "price_source_check": pricing_jobs.price_source_check_job,
 }
 
 
