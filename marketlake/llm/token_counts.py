@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -36,12 +36,27 @@ def check_model(model: SentencePieceProcessor) -> None:
         raise ValueError("the model joins words or drops white space, so its tokens can't be counted by pre-token")
 
 
+def _least_frequency(pieces: DataFrame) -> int:
+    """The frequency from which pre-tokens are common: the least that ``COMMON_PRE_TOKENS`` or fewer reach.
+
+    It comes from a histogram whose bins are up to an eighth of their frequency wide.
+    """
+    least = F.expr("n - n % shiftleft(1L, greatest(int(floor(log2(n))) - 3, 0))").alias("least")
+    found, common = 0, 2**63 - 1
+    for start, count in sorted(map(tuple, pieces.groupBy(least).count().collect()), reverse=True):
+        found += count
+        if found > COMMON_PRE_TOKENS:
+            break
+        common = start
+    return common
+
+
 def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Number of tokens of each text under a SentencePiece model, without any added token.
 
     Each distinct pre-token of the corpus is encoded once. Documents are summed from their
-    own pre-token frequencies: the 500,000 most frequent pre-tokens, a table of bounded
-    size, are looked up where the document is read, and the rest are joined. No id is
+    own pre-token frequencies: the most frequent pre-tokens, at most 500,000 of them, are
+    looked up where the document is read, and the rest are joined. No id is
     kept. Returns the id column, ``n_bytes`` and ``n_tokens``, one row per input row;
     a null text counts as empty and has no tokens.
     """
@@ -74,7 +89,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     parts = docs.select(text_col).mapInArrow(frequencies, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
     pieces = saved(parts.mapInArrow(encode, "part string, n long, pieces long"), "pieces")
-    common = pieces.orderBy(F.desc("n"), "part").limit(COMMON_PRE_TOKENS).select("part", "pieces").toArrow()
+    common = pieces.where(F.col("n") >= _least_frequency(pieces)).select("part", "pieces").toArrow()
     known = dict(zip(common.column(0).to_pylist(), common.column(1).to_pylist(), strict=True))
     shared_known = spark.sparkContext.broadcast(known)
 
@@ -101,7 +116,8 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     rare = texts.select("key", "text").mapInArrow(rare_parts, "key long, part string, n long")
     rare = rare.join(pieces.select("part", "pieces"), "part").groupBy("key").agg(F.sum(F.col("n") * F.col("pieces")).alias("rare"))
     # Rows that repeat both id and text share a key, and with it the sum over all of them.
-    copies = F.count("*").over(Window.partitionBy("key"))
+    copies = docs.select(key).groupBy("key").agg(F.count("*").alias("copies"))
+    rare = rare.join(copies, "key").select("key", F.expr("rare div copies").alias("rare"))
     return sums.join(rare, "key", "left").select(
-        F.col("id").alias(id_col), "n_bytes", (F.col("common") + F.coalesce("rare", F.lit(0)) / copies).cast("long").alias("n_tokens")
+        F.col("id").alias(id_col), "n_bytes", (F.col("common") + F.coalesce("rare", F.lit(0))).alias("n_tokens")
     )

@@ -153,11 +153,14 @@ def test_packed_ids(spark, docs, no_docs, rows):
     assert packing.read_packed(packing.write_packed(no_docs, file, 2)).count() == 0
 
 
-def test_token_counts(docs, no_docs, rows):
+def test_token_counts(docs, no_docs, rows, monkeypatch):
     from sentencepiece import SentencePieceProcessor
 
     file = tokenizer("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=file)
     wanted = Counter((r[0], len((r[1] or "").encode()), len(model.encode(r[1] or ""))) for r in rows)
     assert Counter(map(tuple, token_counts.count_tokens(docs, file).collect())) == wanted
+    for common in (0, 20):
+        monkeypatch.setattr(token_counts, "COMMON_PRE_TOKENS", common)
+        assert Counter(map(tuple, token_counts.count_tokens(docs, file).collect())) == wanted
     assert token_counts.count_tokens(no_docs, file).count() == 0
