@@ -5,7 +5,8 @@ The API answers ``{"data": [record, ...], "totalPages": n}`` per page. The
 lets executors fetch the pages, a range per input partition, with retries;
 a page that is not JSON, has no records or is missing fails the read with its
 page number. Filters and sort travel in the request, so the server does the
-filtering (``field:gte:a~field:lte:b``, lists joined by commas).
+filtering (``field:gte:a~field:lte:b``, lists joined by commas). Conditions of a later
+``where`` on the fields named in ``filterFields`` join them, so fewer pages are fetched.
 
 Pages already landed as text (one envelope per page) are flattened with
 ``from_json`` and ``inline`` instead, entirely inside Spark.
@@ -21,7 +22,18 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -68,12 +80,51 @@ def api_url(base: str, endpoint: str, *, sort: str | None = None, size: int = 99
     return f"{base.rstrip('/')}/{endpoint.lstrip('/')}?{qs}&page={{page}}"
 
 
+def pushed_term(condition: Filter, fields: Sequence[str]) -> str | None:
+    """A request term that every record meeting ``condition`` meets too; None if there is none for it."""
+    name = ".".join(getattr(condition, "attribute", ()))
+    value = getattr(condition, "value", None)
+    values = [v for v in value if v is not None] if isinstance(condition, In) else [value]
+    if name not in fields or not values or any(v is None or set(str(v)) & set(":~,") for v in values):
+        return None
+    if isinstance(condition, (EqualTo, In)):
+        return query_terms({name: values})
+    if isinstance(condition, (GreaterThan, GreaterThanOrEqual)):
+        return f"{name}:gte:{value}"
+    if isinstance(condition, (LessThan, LessThanOrEqual)):
+        return f"{name}:lte:{value}"
+    return None
+
+
+def add_terms(url_template: str, terms: Sequence[str]) -> str:
+    """The URL template with more terms in its ``q`` parameter."""
+    if not terms:
+        return url_template
+    more = urllib.parse.quote("~".join(terms), safe=":~,")
+    base, _, query = url_template.partition("?")
+    *params, page = query.split("&")
+    own = [p for p in params if p.startswith("q=")]
+    rest = [p for p in params if not p.startswith("q=")]
+    return f"{base}?{'&'.join([*rest, '~'.join([*own, more] if own else [f'q={more}']), page])}"
+
+
 # ---- fetching one page ---------------------------------------------------------------------------
 
 
-def fetch_page(url_template: str, page: int, timeout: float = 10.0, retries: int = 3, backoff: float = 0.5) -> dict:
-    """Fetch and parse one page; retries transient failures, then fails naming the page."""
-    url = url_template.format(page=page)
+def fetch_page(
+    url_template: str,
+    page: int,
+    timeout: float = 10.0,
+    retries: int = 3,
+    backoff: float = 0.5,
+    headers: Mapping[str, str] | None = None,
+    none_found: bool = False,
+) -> dict:
+    """Fetch and parse one page; retries transient failures, then fails naming the page.
+
+    ``none_found`` accepts an answer without records if its ``totalPages`` is 0.
+    """
+    url = urllib.request.Request(url_template.format(page=page), headers=dict(headers or {}))
     last = None
     for attempt in range(retries):
         try:
@@ -81,6 +132,8 @@ def fetch_page(url_template: str, page: int, timeout: float = 10.0, retries: int
                 body = resp.read().decode("utf-8")
             doc = json.loads(body)
             data = doc.get("data") if isinstance(doc, dict) else None
+            if none_found and data == [] and doc.get("totalPages") == 0:
+                return doc
             if not isinstance(data, list) or not data:
                 raise PageError(f"page {page}: 'data' is empty or not an array")
             return doc
@@ -136,28 +189,54 @@ class PagedJsonReader(DataSourceReader):
         self.retries = int(options.get("retries", "3"))
         self.pages_per_partition = int(options.get("pagesPerPartition", "1"))
         self.total = int(options["pages"]) if "pages" in options else None
+        self.headers = json.loads(options.get("headers", "{}"))
+        self.filtered = False
+
+    def fetch(self, page: int) -> dict:
+        return fetch_page(self.url, page, self.timeout, self.retries, headers=self.headers, none_found=self.filtered)
 
     def partitions(self) -> Sequence[InputPartition]:
         total = self.total
         if total is None:
-            first = fetch_page(self.url, 1, self.timeout, self.retries)
+            first = self.fetch(1)
             if first.get("totalPages") is None:
                 raise PageError("page 1: without totalPages")
             total = int(first["totalPages"])
         step = max(1, self.pages_per_partition)
-        return [PageRange(p, min(p + step - 1, total)) for p in range(1, total + 1, step)]
+        ranges = [PageRange(p, min(p + step - 1, total)) for p in range(1, total + 1, step)]
+        return ranges or [PageRange(1, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         fields = self.schema.fields
         for page in range(partition.first, partition.last + 1):
-            doc = fetch_page(self.url, page, self.timeout, self.retries)
+            doc = self.fetch(page)
             for record in doc["data"]:
                 flat = flatten_record(record) if isinstance(record, Mapping) else {}
                 yield tuple(_convert(flat.get(f.name), f.dataType) for f in fields)
 
 
+class FilteringReader(PagedJsonReader):
+    """Sends conditions on the API's filter fields with the request."""
+
+    def __init__(self, schema: StructType, options: Mapping[str, str]):
+        super().__init__(schema, options)
+        self.fields = options["filterFields"].split(",")
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        terms = [t for t in (pushed_term(f, self.fields) for f in filters) if t]
+        self.url, self.filtered = add_terms(self.url, terms), bool(terms)
+        if terms:
+            self.total = None
+        return filters  # Spark checks every record again, as an API may compare texts in its own way.
+
+
 class PagedJsonDataSource(DataSource):
-    """``spark.read.format("paged_json").schema(s).option("url", template).load()``."""
+    """``spark.read.format("paged_json").schema(s).option("url", template).load()``.
+
+    Options: ``headers``, a JSON object sent with every request; ``filterFields``, the fields that the API
+    can filter on, joined by commas, which needs ``spark.sql.python.filterPushdown.enabled``; ``pages``,
+    the number of pages if known; ``pagesPerPartition``, ``timeout`` and ``retries``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -167,7 +246,7 @@ class PagedJsonDataSource(DataSource):
         raise ValueError("paged_json needs an explicit schema")
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return PagedJsonReader(schema, self.options)
+        return (FilteringReader if "filterFields" in self.options else PagedJsonReader)(schema, self.options)
 
 
 def register(spark) -> None:
