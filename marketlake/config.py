@@ -14,12 +14,8 @@ DEFAULT_BUSINESS_DATE = date(2024, 12, 19)
 # the 2024 National Day break.
 DEFAULT_HOLIDAYS: tuple[date, ...] = (date(2024, 9, 2), date(2024, 9, 3))
 
-# Open-ended SCD2 versions carry this end date.
-SCD2_OPEN_END = date(9999, 1, 1)
-
 # Listing-status codes.
 LISTED_TYPES = ("IPO3.6", "IPO4.5", "IPO5.5")
-LAST_DAY_TYPES = ("IPO3.7", "IPO4.7", "IPO5.6")
 RESTRICTED_TYPE = "IPO6.1"
 SUSPENDED_TYPE = "IPO6.3"
 

@@ -10,8 +10,8 @@ security and month) instead of a bare security code.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,13 +50,6 @@ def filter_extract(
     return df.where(cond)
 
 
-def relative_window(df: DataFrame, column: Column, as_of: date, back: int, ahead: int) -> DataFrame:
-    """Rows whose date lies within ``back`` days before and ``ahead`` days after ``as_of``."""
-    lo = F.date_sub(F.lit(as_of), back)
-    hi = F.date_add(F.lit(as_of), ahead)
-    return df.where(column.between(lo, hi))
-
-
 # ---- per-key selection -----------------------------------------------------------------
 
 
@@ -75,15 +68,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataF
 def _row_identity(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """``df`` with columns that identify each row.
 
-    A direct file scan exposes its file path and row index (stable across task
-    retries); any other frame gets a generated id, which is stable as long as
-    its input partitioning is.
+    A direct file scan exposes its file path and row index, which are stable across task
+    retries; the rows of any other frame are written once to get them.
     """
     try:
         tagged = df.select("*", F.col("_metadata.file_path").alias("_rid_file"), F.col("_metadata.row_index").alias("_rid_row"))
         return tagged, ["_rid_file", "_rid_row"]
-    except Exception:
-        return df.withColumn("_rid_row", F.monotonically_increasing_id()), ["_rid_row"]
+    except AnalysisException:
+        return _row_identity(Workspace.create(df.sparkSession, "row_identity").overwrite("rows", df))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], greatest_first: Sequence[str]) -> DataFrame:
@@ -126,11 +118,6 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "_pos") -> D
     return out.withColumn(name, F.col("_offset") + F.col("_idx")).drop("_part", "_idx", "_offset")
 
 
-def sorted_preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """First ``n`` rows in order: a top-n, planned as TakeOrderedAndProject."""
-    return df.orderBy(*order).limit(n)
-
-
 # ---- as-of join --------------------------------------------------------------------------
 
 
