@@ -3,9 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from marketlake.plans import board as B
 from marketlake.plans.context import RunDay
 from marketlake.plans.pricing import StockPricing
+from marketlake.plans.sheets import SHEET_COLUMNS, stock_sheet_rows
 
 D, N = date(2024, 12, 19), date(2024, 12, 20)
 BOARD = (
@@ -43,12 +46,12 @@ def test_idle_upcom_limits(spark):
     }
 
 
-def _pricing(spark, quotes):
+def _pricing(spark, quotes, *sanctions):
     """Three dormant UPCOM securities of one listed company; only the first kept its quote's limits."""
     securities = [(i, c, 7, "STOCK", "UPCOM") for i, c in enumerate(("IDLE", "SOLD", "MAIN"), 1)]
     securities = spark.createDataFrame(securities, "sec_id long, sec_code string, company_id long, sec_type string, exchange_code string")
     listing = spark.createDataFrame(
-        [(1, 7, "IPO3.6", date(2020, 1, 2), None, "VN", None)],
+        [(i, 7, kind, date(2020, 1, 2), None, "VN", None) for i, kind in enumerate(("IPO3.6", *sanctions))],
         "status_id long, company_id long, ipo_status_type string, effective_date date, expiration_date date, locale string, base_price decimal(20,4)",
     )
     bars = [(c, "UPCOM", date(2024, 12, 2), 10, 0, Decimal("10.0"), Decimal("10.0")) for c in ("IDLE", "SOLD")]
@@ -83,3 +86,19 @@ def test_sources_never_borrow_from_each_other(spark):
     out = B.compare_sources(codes, prices(A=110, B=50, C=None), prices(A=100, D=70), prices(B=40, C=30))
     got = {r["code"]: tuple(r)[1:] for r in out.collect()}
     assert got == {"A": (110, 100, 10), "B": (50, 40, 10), "C": (None, 30, None), "D": (None, 70, None), "E": (None, None, None)}
+
+
+@pytest.mark.parametrize(
+    "sanction, trading, lots, halt, status", [("IPO6.3", "S", "H", "Y", "SUS"), ("IPO6.1", "N", "N", "N", "NRM"), ("IPO3.6", "N", "N", "N", "NRM")]
+)
+def test_stock_sheet_rows(spark, sanction, trading, lots, halt, status):
+    """A suspension halts trading; a restriction off the main board doesn't count on a Friday, as N is."""
+    price = Decimal(10000)
+    quotes = [("IDLE", "03", price, price, price, Decimal(11000), Decimal(9000), 0, 0)]
+    (row,) = stock_sheet_rows(_pricing(spark, quotes, sanction)).where("sec_code = 'IDLE'").collect()
+    prices = dict(basic_price=10000, ceiling_price=11000, floor_price=9000)
+    assert row.asDict() == dict(
+        sec_code="IDLE", sec_type="STOCK", exchange_code="UPCOM", trans_date=N, **prices, time="00:00:00", trading_status=trading,
+        round_lot_status=lots, odd_lot_status=lots, halt_status=halt, admin_status="NRM", trade_status="SNE", sanction_status=status, buyin_status="N",
+    )
+    assert list(row.asDict()) == SHEET_COLUMNS
