@@ -38,7 +38,8 @@ def performance(prices: DataFrame, stretch: str = "month") -> DataFrame:
     parts = parts.withColumn("fall", F.greatest("fall", 1 - F.col("trough") / peak_before))
     own, steps = Window.partitionBy("code"), F.coalesce("step", F.lit(0.0))
     total = F.sum(F.coalesce(F.col("n") * F.col("mean"), F.lit(0.0)) + steps).over(own)
-    parts = parts.withColumn("overall", total / F.sum(F.col("n") + F.col("step").isNotNull().cast("int")).over(own))
+    returns = F.sum(F.col("n") + F.col("step").isNotNull().cast("int")).over(own)
+    parts = parts.withColumn("overall", F.try_divide(total, returns))
     inside = F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("overall"), 2))
     squares = F.coalesce(inside, F.lit(0.0)) + F.coalesce(F.pow(F.col("step") - F.col("overall"), 2), F.lit(0.0))
     gains = F.sum("days") - 1
