@@ -83,6 +83,15 @@ def test_duplicate_keys_drop_exactly_one_first_row_per_key(spark):
     assert got == sorted(want, key=str)
 
 
+def test_first_rows_of_a_well_compressed_file_are_not_broadcast(spark, tmp_path, capsys):
+    path = str(tmp_path / "rows")
+    spark.range(20_000).selectExpr("id div 2 AS k", "'2024-01-01' AS d", "1D AS v").write.parquet(path)
+    repeats = duplicate_keys(spark.read.parquet(path), ["k"], ["d", "v"])
+    assert repeats.count() == repeats.select("k").distinct().count() == 10_000
+    repeats.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_positions_of_wide_rows_in_many_partitions(spark):
     df = spark.range(1_000_000).select(F.xxhash64("id").alias("x"), F.repeat(F.lit("w"), 200).alias("wide"))
     out = with_positions(df.repartition(40), ["x"]).agg(F.count_distinct("_pos"), F.min("_pos"), F.max("_pos")).first()
