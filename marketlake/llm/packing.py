@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marketlake.llm.scratch import saved
 
@@ -26,6 +31,24 @@ BLOCK_SCHEMA = "shard int, block int, first long, bits int, doc_ids array<long>,
 # White space that this tokenizer's normalizer and split pattern both treat as a gap between words.
 GAPS = re.compile(r"[\x09-\x0D]")
 
+# Characters that composing leaves alone and that lower-case one by one.
+LATIN = [chr(c) for c in range(0x180)]
+NOT_LATIN = re.compile(f"[^{LATIN[0]}-{LATIN[-1]}]")
+
+# The rules of a tokenizer that lower-cases and then takes words, single digits and runs of marks as pieces.
+LOWER_CASED = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDS_DIGITS_MARKS = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": PIECES}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Store each id in ``bits`` bits, lowest bit first and without gaps."""
@@ -55,14 +78,70 @@ def word_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def latin_pieces(definition: str) -> re.Pattern | None:
+    """The tokenizer's own pattern of pieces, for lower-cased Latin text; None for a tokenizer with other rules."""
+    rules = json.loads(definition)
+    if rules["normalizer"] != LOWER_CASED or rules["pre_tokenizer"] != WORDS_DIGITS_MARKS:
+        return None
+    pattern = PIECES.replace(r"\s", r"\t-\r \x85\xa0")
+    for group in "LN":
+        pattern = pattern.replace(rf"\p{{{group}}}", "".join(c for c in LATIN if unicodedata.category(c)[0] == group))
+    return re.compile(pattern)
+
+
+class PieceIds(dict):
+    """Ids of pieces that the tokenizer cuts no further, looked up in its model at first sight and then remembered."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.older: dict[str, bytes] = {}
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {ord(c): level.pre_tokenize_str(c)[0][0] for c in {*LATIN, *"".join(LATIN).lower()}}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("I", [t.id for t in self.model.tokenize(piece.translate(self.as_bytes))]).tobytes()
+        if len(piece) <= CACHED_WORD_CHARS:
+            self[piece] = ids
+        return ids
+
+    def forget_rare(self) -> None:
+        """Once full, keep only what is asked for again before it is full the next time."""
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordEncoder:
-    """Encodes texts through a tokenizer that never joins words, remembering the ids of common words."""
+    """Encodes texts through a tokenizer that never joins words, remembering the ids of common words.
+
+    Latin text is cut into the tokenizer's own pieces, so that a word is known whatever its case and the marks
+    around it. Other text, and text that holds a special token, is cut at white space only.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = word_tokenizer(definition)
         self.known: dict[str, bytes] = {"": b""}
+        self.latin = latin_pieces(definition)
+        self.pieces = PieceIds(self.tokenizer.model)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text."""
+        latin = [self.is_latin(t) for t in texts]
+        others = iter(self.encode_words([t for t, is_latin in zip(texts, latin, strict=True) if not is_latin]))
+        ids = [self.encode_latin(t) if is_latin else next(others) for t, is_latin in zip(texts, latin, strict=True)]
+        self.pieces.forget_rare()
+        return ids
+
+    def is_latin(self, text: str) -> bool:
+        return self.latin is not None and not NOT_LATIN.search(text) and not any(s in text for s in self.special)
+
+    def encode_latin(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.latin.findall(text.lower()))), np.uint32)
+
+    def encode_words(self, texts: list[str]) -> list[np.ndarray]:
         split = [GAPS.sub(" ", t).split(" ") for t in texts]
         new = list({w for words in split for w in set(words) if w not in self.known})
         for begin in range(0, len(new), ENCODED_WORDS):

@@ -136,6 +136,21 @@ def test_remembered_words():
     assert max(map(len, encoder.known)) <= packing.CACHED_WORD_CHARS
 
 
+def test_a_latin_word_is_remembered_once_for_all_its_forms():
+    from tokenizers import Tokenizer
+
+    file = tokenizer("word_bpe_49k.json")
+    with open(file, encoding="utf-8") as definition:
+        encoder = packing.WordEncoder(definition.read())
+    encoder.encode(["Été, été; ÉTÉ.", "(été) it's"])
+    assert set(encoder.pieces) == {"été", ",", ";", ".", "(", ")", "it", "'s"}
+
+    # every Latin character between letters, digits and marks
+    texts = [before + c + after for c in packing.LATIN for before in ("a", "1", "-", "'", " ") for after in ("b", "2", "!", "'s", "")]
+    wanted = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+    assert [i.tolist() for i in encoder.encode(texts)] == [e.ids for e in wanted]
+
+
 def test_packed_ids(spark, docs, no_docs, rows):
     from tokenizers import Tokenizer
 
