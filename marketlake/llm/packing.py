@@ -24,6 +24,7 @@ from marketlake.llm.scratch import saved
 
 BLOCK_IDS = 1 << 16
 CACHED_WORDS = 100_000
+CACHED_PIECES = 400_000
 ENCODED_WORDS = 2_000
 CACHED_WORD_CHARS = 40
 BLOCK_SCHEMA = "shard int, block int, first long, bits int, doc_ids array<long>, sizes array<long>, packed binary"
@@ -108,7 +109,7 @@ class PieceIds(dict):
 
     def forget_rare(self) -> None:
         """Once full, keep only what is asked for again before it is full the next time."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_PIECES:
             self.older = dict(self)
             self.clear()
 
@@ -157,6 +158,12 @@ class WordEncoder:
         return ids
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that each task knows the words of those before it."""
+    return WordEncoder(definition)
+
+
 def write_packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize all texts and write them as packed blocks in ascending order of the id column.
 
@@ -173,7 +180,7 @@ def write_packed(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str
     bits = max(1, (max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) - 1).bit_length())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         shard, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         coded: list[np.ndarray] = []
