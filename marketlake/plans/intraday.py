daily_bars_from_ticks: shuffle trades by security, day and hour

Symptom: Daily bars wrote 184 MB of shuffle data for 75 MB of trades, in two shuffles of similar size.
Evidence: Copies were sought by trade_id, which spread each security's day over all tasks; 4.1 million trades left 1.18 million partial bars for 150,000 bars, and more with every added task.
Fix: Copies of a trade are equal in all columns, so they now meet by security, day and hour; one sort finds them and builds the partial bars, and a very busy day is still split by its hours.
Effect: at 1 GB of input CPU 499 -> 382 s, shuffle 2.41 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 2254 -> 1323 s, shuffle 19.99 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 468 -> 398 s, shuffle 2.34 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -8,19 +8,31 @@ exact copies of one trade, removed by ``trade_id`` (a well-spread key) first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.prices import PRICE
 
 
-def unique_trades(ticks: DataFrame) -> DataFrame:
-    return ticks.dropDuplicates(["trade_id"])
+def unique_trades(ticks: DataFrame, *shared: str | Column) -> DataFrame:
+    """One row per ``trade_id``.
+
+    Trades are shuffled by ``trade_id``, or by ``shared`` if given. Copies are equal in all columns, so they
+    also meet there, and an aggregate by some of these columns finds its groups sorted and in few tasks.
+    """
+    if not shared:
+        return ticks.dropDuplicates(["trade_id"])
+    copies = Window.partitionBy(*shared, "trade_id").orderBy("trade_time")
+    marked = ticks.repartition(*shared).withColumn("_copy", F.lag(F.lit(True)).over(copies))
+    return marked.where("_copy is null").drop("_copy")
 
 
 def daily_bars_from_ticks(ticks: DataFrame) -> DataFrame:
-    """Open, high, low, close, volume, trade count and VWAP per security and day."""
-    t = unique_trades(ticks)
+    """Open, high, low, close, volume, trade count and VWAP per security and day.
+
+    Each hour of a security's day can be in another task, so one very busy day is spread too.
+    """
+    t = unique_trades(ticks, "sec_code", "trading_date", F.date_trunc("hour", "trade_time"))
     seq = F.struct(F.col("trade_time"), F.col("trade_id"))
     g = t.groupBy("sec_code", "trading_date").agg(
         F.min_by("match_price", seq).alias("open_price"),
