profile_price_feed: sort only the values near the quartiles

Symptom: Exact quartiles of 20 columns shuffled and sorted 97 MB and wrote them to disk for 20 MB of price feed, so tasks hold and spill more the larger the feed is.
Evidence: Every value of every column was sorted and ranked to pick at most 120 of them; the sort was the slowest stage, with 84 MB in a task.
Fix: A small sketch cuts each column just beside its quartiles, and counting the parts shows which hold the needed positions. Only these parts are ranked; parts of one repeated value need no sort. The quartiles stay exact wherever the cuts fall.
Effect: at 1 GB of input CPU 689 -> 297 s, shuffle 0.76 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 0.65 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 2509 -> 910 s, shuffle 4.56 -> 0.08 GB, spill 0.12 -> 0.00 GB, read 9.71 -> 3.94 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 772 -> 101 MB; with hot keys, at 1 GB of input CPU 650 -> 380 s, shuffle 0.76 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 0.66 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 671 -> 101 MB.

@@ -1,8 +1,9 @@
 """Data-quality operators: numeric profiles with exact quantiles and constraint reports.
 
-Exact quantiles are computed without gathering a column into one task: values
-are range partitioned (with a tie-breaker, so a value repeated a billion times
-still spreads over many partitions), sorted within partitions, and each row's
+Exact quantiles are computed without gathering a column into one task: counting
+narrows the search to the few values near the quantiles. These are range
+partitioned (with a tie-breaker, so a value repeated a billion times still
+spreads over many partitions), sorted within partitions, and each row's
 global rank within its group is its position in the partition plus the number
 of rows of the group in earlier partitions. Only the rows at the needed ranks
 are kept.
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 
 from marketlake.sources.snapshots import Workspace
 
+# Cuts lie this share of a group's rows below and above a quantile, and the size of the sketch that finds them keeps
+# their error below it. Other values change the cost, not the result.
+CUT_DISTANCE = 0.004
+CUT_SKETCH_SIZE = 2000
+
 
 def rank_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
     """Add ``_rank``: 0-based position of each row in ascending ``value`` order within ``group``.
@@ -35,24 +41,46 @@ def rank_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
     return ranked.select(group, value, (F.col("_off") + F.col("_idx") - F.col("_first")).alias("_rank"))
 
 
+def _counted_parts(vals: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
+    """Cut each group's values just below and above the quantiles ``qs``; rows, least and greatest value of every part.
+
+    The cuts are approximate, the figures of the parts exact. Parts are numbered in order of value,
+    and values equal to a cut are a part of their own.
+    """
+    around = [min(max(q + side, 0.0), 1.0) for q in qs for side in (-CUT_DISTANCE, CUT_DISTANCE)]
+    numbers = F.nanvl(value, F.lit(float("inf")))  # the sketch skips NaN
+    cuts = vals.groupBy(group).agg(F.kll_sketch_agg_double(numbers, CUT_SKETCH_SIZE).alias("_sketch"))
+    cuts = cuts.select(group, *[F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(f"_cut{i}") for i, q in enumerate(around)])
+    passed = " + ".join(f"int(_cut{i} < `{value}`) + int(_cut{i} <= `{value}`)" for i in range(len(around)))
+    placed = vals.join(F.broadcast(cuts), group).select(group, value, F.expr(passed).alias("_part"))
+    return placed.groupBy(group, "_part").agg(F.count("*").alias("_n"), F.min(value).alias("_least"), F.max(value).alias("_most"))
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles per group (position ``(n - 1) * q`` from 0), ignoring NULLs.
 
+    Values are cut into parts around the quantiles and counted. Only parts that hold a needed position
+    are sorted, about a hundredth of the rows; a part of one repeated value needs no sorting.
+
     Output: ``group``, ``q``, ``quantile`` (double).
     """
     vals = df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias(value))
-    counts = vals.groupBy(group).agg(F.count("*").alias("_n"))
-    pos = counts.select(
-        group, F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"), "_n"
-    ).withColumn("_pos", (F.col("_n") - 1) * F.col("q"))
-    pos = pos.withColumn("_lo", F.floor("_pos").cast("long")).withColumn("_hi", F.ceil("_pos").cast("long"))
-    needed = pos.select(group, F.col("_lo").alias("_rank")).unionByName(pos.select(group, F.col("_hi").alias("_rank"))).distinct()
-    ranked = rank_within_groups(vals, group, value)
-    picked = ranked.join(F.broadcast(needed), [group, "_rank"]).select(group, "_rank", F.col(value).alias("_v"))
-    lo = picked.select(group, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(group, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = pos.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
-    frac = F.col("_pos") - F.col("_lo")
+    ws = Workspace.create(df.sparkSession, "quantiles")
+    parts = ws.overwrite("parts", _counted_parts(vals, group, value, qs))
+    whole = Window.partitionBy(group)
+    lower = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumns({"_start": F.coalesce(F.sum("_n").over(lower), F.lit(0)), "_all": F.sum("_n").over(whole)})
+    needed = parts.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).withColumn("_pos", (F.col("_all") - 1) * F.col("q"))
+    needed = needed.withColumn("_at", F.explode(F.array(F.floor("_pos"), F.ceil("_pos")))).where("_at >= _start and _at < _start + _n")
+    needed = needed.withColumns({"_range": F.struct(group, "_start"), "_rank": F.col("_at") - F.col("_start")})
+
+    ranges = needed.where("_least < _most").select(group, "_range", "_least", "_most").distinct()
+    near = vals.join(F.broadcast(ranges), group).where(F.col(value).between(F.col("_least"), F.col("_most"))).select("_range", value)
+    ranked = rank_within_groups(ws.overwrite("near", near), "_range", value)
+    picked = ranked.join(F.broadcast(needed), ["_range", "_rank"]).select(group, "q", "_pos", F.col(value).alias("_v"))
+    picked = picked.unionByName(needed.where("_least = _most").select(group, "q", "_pos", F.col("_least").alias("_v")))
+    out = picked.groupBy(group, "q", "_pos").agg(F.min("_v").alias("_vlo"), F.max("_v").alias("_vhi"))
+    frac = F.col("_pos") - F.floor("_pos")
     return out.select(group, "q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("quantile"))
 
 
